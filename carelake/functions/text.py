@@ -27,17 +27,15 @@ def resolve_synonyms(synonyms: Mapping[str, str]) -> dict[str, str | None]:
             raise ValueError(f"synonym with an empty left side: {left!r}")
         table[key] = _normalise(right) if right is not None else None
     resolved: dict[str, str | None] = {}
-    for key in table:
+    for key, value in table.items():
         seen = {key}
-        value = table[key]
-        while value is not None and value in table and value != key:
+        while value is not None and value in table and table[value] != value:
             if value in seen:
                 raise ValueError(f"synonym cycle through {value!r}")
             seen.add(value)
             value = table[value]
-        if value == key:
-            continue
-        resolved[key] = value
+        if value != key:
+            resolved[key] = value
     return resolved
 
 

@@ -16,7 +16,7 @@ from carelake.model import (
     SILVER_ENCOUNTER_COLUMNS,
     SILVER_TREATMENT_COLUMNS,
 )
-from carelake.operators.joins import fk_matched
+from carelake.operators.joins import fk_matched, hot_keys
 
 _RANK = "_dedupe_rank"
 
@@ -41,6 +41,23 @@ def dedupe_by_key(
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one row of every group of identical rows.
+
+    Built as a hash aggregate grouped on every column except floating-point ones, whose
+    value is carried by ``first``: grouping would fold ``-0.0`` into ``0.0`` and every
+    NaN into one, whereas carrying them keeps each value bit for bit. Because the
+    remaining columns are grouping keys, filters on them still reach the scan. For a
+    feed whose rows sharing a key are copies this equals ``dedupe_by_key`` on that key,
+    at the price of a hash aggregate instead of a sort.
+    """
+    floats = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
+    keys = [c for c in df.columns if c not in floats]
+    if not floats:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats]).select(*df.columns)
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = PATIENT_DEFAULTS) -> DataFrame:
     """Replace NULL in the given columns; every non-NULL value, even empty text, is kept."""
     return df.fillna(dict(defaults))
@@ -86,23 +103,35 @@ def silver_patients(typed: DataFrame, *, deduplicate: bool = True) -> DataFrame:
     return fill_defaults(known).select(*PATIENT.columns, *_lineage(typed))
 
 
+def _one_per_key(typed: DataFrame, key: str, copies: bool) -> DataFrame:
+    if copies and not _lineage(typed):
+        return drop_copies(typed)
+    return dedupe_by_key(typed, [key])
+
+
 def silver_encounters(
     typed: DataFrame,
     patients: DataFrame,
     *,
     deduplicate: bool = True,
+    copies: bool = True,
     check_parents: bool = True,
     skew_aware: bool = True,
     partitions: int | None = None,
 ) -> DataFrame:
     """One row per encounter id, kept when its patient_id names a cleaned patient.
 
-    ``deduplicate`` and ``check_parents`` may be switched off once the uniqueness and
-    foreign-key gates have proved them no-ops, which saves a shuffle and a join.
+    ``copies`` states that rows sharing an encounter id are identical, as the feed
+    promises, which allows the cheaper ``drop_copies``. ``deduplicate`` and
+    ``check_parents`` may be switched off once the uniqueness and foreign-key gates have
+    proved them no-ops, which saves a shuffle and a join. Hot patients are found on the
+    feed itself, before deduplication, so that count needs no second deduplication.
     """
-    df = dedupe_by_key(typed, ["encounter_id"]) if deduplicate else typed
+    df = _one_per_key(typed, "encounter_id", copies) if deduplicate else typed
     if check_parents:
-        df = fk_matched(df, patients, "patient_id", skew_aware=skew_aware, partitions=partitions)
+        hot = hot_keys(typed, "patient_id", partitions) if skew_aware else None
+        df = fk_matched(df, patients, "patient_id", skew_aware=skew_aware, partitions=partitions,
+                        hot=hot, salt_by=["encounter_id"])
     return df.select(*SILVER_ENCOUNTER_COLUMNS, *_lineage(typed))
 
 
@@ -111,14 +140,17 @@ def silver_treatments(
     encounters: DataFrame,
     *,
     deduplicate: bool = True,
+    copies: bool = True,
     check_parents: bool = True,
     skew_aware: bool = True,
     partitions: int | None = None,
 ) -> DataFrame:
     """One row per treatment id, kept when its encounter_id names a cleaned encounter, flagged billable."""
-    df = dedupe_by_key(typed, ["treatment_id"]) if deduplicate else typed
+    df = _one_per_key(typed, "treatment_id", copies) if deduplicate else typed
     if check_parents:
-        df = fk_matched(df, encounters, "encounter_id", skew_aware=skew_aware, partitions=partitions)
+        hot = hot_keys(typed, "encounter_id", partitions) if skew_aware else None
+        df = fk_matched(df, encounters, "encounter_id", skew_aware=skew_aware, partitions=partitions,
+                        hot=hot, salt_by=["treatment_id"])
     df = flag_billable(df)
     cols = SILVER_TREATMENT_COLUMNS[:-1] + _lineage(typed) + ["is_billable"]
     return df.select(*cols)

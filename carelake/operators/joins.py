@@ -59,9 +59,11 @@ def _salted_join(
     how: str,
     partitions: int | None,
     min_rows: int,
+    hot: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
-    hot = F.broadcast(hot_keys(child, key, partitions, min_rows))
-    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
+    hot = F.broadcast(hot if hot is not None else hot_keys(child, key, partitions, min_rows))
+    row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns)])
     salted_child = child.join(hot, key, "left").withColumn(
         _SALT,
         F.when(F.col(_SLICES).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SLICES))),
@@ -93,15 +95,20 @@ def fk_matched(
     skew_aware: bool = True,
     partitions: int | None = None,
     min_hot_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Child rows whose ``key`` equals some parent key, each kept once (a semi join).
 
-    Repeated parent keys never multiply child rows; NULL keys never match.
+    Repeated parent keys never multiply child rows; NULL keys never match. ``hot`` may
+    give precomputed hot keys (from ``hot_keys``, possibly over a cheaper superset of the
+    child); ``salt_by`` names the child columns hashed to spread a hot key (by default
+    all), ideally a unique key so that few columns are read.
     """
     keys = _parent_keys(parent, key, parent_key)
     if not skew_aware:
-        return child.join(keys, key, "left_semi")
-    return _salted_join(child, keys, key, "left_semi", partitions, min_hot_rows)
+        return child.join(keys, key, "left_semi").select(*child.columns)
+    return _salted_join(child, keys, key, "left_semi", partitions, min_hot_rows, hot, salt_by)
 
 
 def fk_orphans(
@@ -113,12 +120,14 @@ def fk_orphans(
     skew_aware: bool = True,
     partitions: int | None = None,
     min_hot_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Child rows whose ``key`` is NULL or names no parent (an anti join)."""
     keys = _parent_keys(parent, key, parent_key)
     if not skew_aware:
-        return child.join(keys, key, "left_anti")
-    return _salted_join(child, keys, key, "left_anti", partitions, min_hot_rows)
+        return child.join(keys, key, "left_anti").select(*child.columns)
+    return _salted_join(child, keys, key, "left_anti", partitions, min_hot_rows, hot, salt_by)
 
 
 def lookup(
@@ -130,6 +139,8 @@ def lookup(
     skew_aware: bool = True,
     partitions: int | None = None,
     min_hot_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Child rows with ``columns`` of the parent row sharing ``key``; the parent key must be unique.
 
@@ -139,7 +150,7 @@ def lookup(
     attrs = parent.select(F.col(key), *[F.col(c) for c in columns]).where(F.col(key).isNotNull())
     if not skew_aware:
         return child.join(attrs, key, "inner").select(*child.columns, *columns)
-    return _salted_join(child, attrs, key, "inner", partitions, min_hot_rows)
+    return _salted_join(child, attrs, key, "inner", partitions, min_hot_rows, hot, salt_by)
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

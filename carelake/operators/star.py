@@ -86,6 +86,7 @@ def fact_treatments(
     *,
     skew_aware: bool = True,
     partitions: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Cleaned treatments with their encounter's patient_id, hospital_unit and diagnosis.
 
@@ -101,5 +102,7 @@ def fact_treatments(
         ["patient_id", "hospital_unit", "diagnosis"],
         skew_aware=skew_aware,
         partitions=partitions,
+        hot=hot,
+        salt_by=["treatment_id"],
     )
     return joined.select(*FACT_TREATMENT_COLUMNS)

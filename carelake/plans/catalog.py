@@ -75,10 +75,10 @@ def _fact_encounters(spark, source_dir) -> DataFrame:
 def _fact_treatments(spark, source_dir) -> DataFrame:
     # The lookup join keeps only treatments of cleaned encounters, so the separate
     # semi join of silver_treatments would be redundant here.
-    treatments = cleaning.silver_treatments(
-        typed_feed(spark, source_dir, "treatments"), None, check_parents=False
-    )
-    return star.fact_treatments(treatments, _silver_encounters(spark, source_dir))
+    typed = typed_feed(spark, source_dir, "treatments")
+    treatments = cleaning.silver_treatments(typed, None, check_parents=False)
+    hot = joins.hot_keys(typed, "encounter_id")
+    return star.fact_treatments(treatments, _silver_encounters(spark, source_dir), hot=hot)
 
 
 def _dim_patient(spark, source_dir) -> DataFrame:

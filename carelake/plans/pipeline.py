@@ -408,8 +408,9 @@ def quality_report(
     """
     patients, encounters, treatments = (typed[n] for n in ENTITY_NAMES)
     parent_patients = patients.select("patient_id").where(F.col("patient_id").isNotNull())
-    enc_pairs = encounters.select("encounter_id", "patient_id").dropDuplicates(["encounter_id"])
-    trt_pairs = treatments.select("treatment_id", "encounter_id").dropDuplicates(["treatment_id"])
+    # Rows sharing a key are copies, so distinct (key, foreign key) pairs are one per key.
+    enc_pairs = encounters.select("encounter_id", "patient_id").distinct()
+    trt_pairs = treatments.select("treatment_id", "encounter_id").distinct()
     clean_encounters = fk_matched(enc_pairs, parent_patients, "patient_id", skew_aware=skew_aware,
                                   partitions=partitions)
     return union_reports(

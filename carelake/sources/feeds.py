@@ -181,7 +181,12 @@ def log_loaded_rows(observations: Mapping[str, Observation]) -> dict[str, int]:
     """Read and log the row counts recorded by ingest observations."""
     counts = {}
     for name in ENTITY_NAMES:
-        if name in observations:
+        if name not in observations:
+            continue
+        try:
             counts[name] = int(observations[name].get.get("rows", 0))
-            log.info("loaded %d rows from the %s feed", counts[name], name)
+        except Exception:
+            # A scan of an empty feed reports no metrics at all.
+            counts[name] = 0
+        log.info("loaded %d rows from the %s feed", counts[name], name)
     return counts
