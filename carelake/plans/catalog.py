@@ -35,6 +35,7 @@ from carelake.operators.casting import apply_types
 from carelake.plans import pipeline
 from carelake.plans.datagen import generate_raw_files as _generate_raw_files
 from carelake.runtime import scratch_folder
+from carelake.sources import feeds
 from carelake.sources.feeds import ingest_feed, ingest_row_counts as _row_counts, read_feed, stamp_lineage
 from carelake.sources.profiles import resolve_profile
 from carelake.sources.sinks import read_table, stored_row_counts, write_layer, write_table
@@ -94,15 +95,15 @@ def stamp_lineage_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_feed(spark, PATIENT, feed_path(source_dir, "patients"), RUN_TS)
+    return feeds.ingest_patients(spark, feed_path(source_dir, "patients"), RUN_TS)
 
 
 def ingest_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_feed(spark, ENCOUNTER, feed_path(source_dir, "encounters"), RUN_TS)
+    return feeds.ingest_encounters(spark, feed_path(source_dir, "encounters"), RUN_TS)
 
 
 def ingest_treatments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_feed(spark, TREATMENT, feed_path(source_dir, "treatments"), RUN_TS)
+    return feeds.ingest_treatments(spark, feed_path(source_dir, "treatments"), RUN_TS)
 
 
 def ingest_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

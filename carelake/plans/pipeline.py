@@ -226,15 +226,20 @@ def run_stage_silver(spark: SparkSession, settings: RunSettings) -> DataFrame:
     treatments = bronze[BRONZE_TABLES["treatments"]]
     # Bronze keys are proven non-NULL and unique, so no deduplication is needed here.
     cleaned_patients = silver_patients(patients, deduplicate=False)
-    counts: dict[tuple[str, str, str], int] = {}
     written = (BRONZE,)
-    enc_fk = collect_report(check_foreign_key(encounters, cleaned_patients, ENCOUNTER_PATIENT))
-    counts.update(enc_fk)
+    # Both orphan counts in one job. The treatments count is taken against all bronze
+    # encounters, which equal the cleaned encounters exactly when the encounters gate
+    # passes; it is only consulted in that case.
+    counts = collect_report(
+        union_reports(
+            [
+                check_foreign_key(encounters, cleaned_patients, ENCOUNTER_PATIENT),
+                check_foreign_key(treatments, encounters, TREATMENT_ENCOUNTER),
+            ]
+        )
+    )
     _gate_foreign_key(counts[FOREIGN_KEY_ORDER[0]], encounters, cleaned_patients, ENCOUNTER_PATIENT,
                       "encounter_id", written)
-    # Every encounter names a patient, so the cleaned encounters are all bronze encounters.
-    trt_fk = collect_report(check_foreign_key(treatments, encounters, TREATMENT_ENCOUNTER))
-    counts.update(trt_fk)
     _gate_foreign_key(counts[FOREIGN_KEY_ORDER[1]], treatments, encounters, TREATMENT_ENCOUNTER,
                       "treatment_id", written)
     silver = {

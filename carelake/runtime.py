@@ -17,24 +17,21 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only if none is set."""
+    """The session's shared checkpoint folder, creating a local one only if none is set.
+
+    The folder is also registered with the SparkContext, so that ``DataFrame.checkpoint``
+    writes there.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if _has_checkpoint_dir(spark) else None
     if not root:
         root = tempfile.mkdtemp(prefix="carelake-checkpoints-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        return False
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/carelake/{purpose}/{uuid.uuid4().hex}"

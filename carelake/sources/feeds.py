@@ -8,6 +8,7 @@ NULLs and extra fields are dropped. Validation, not the reader, decides what is
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -152,16 +153,32 @@ def ingest_feed(
     return df
 
 
+def report_loaded_rows(df: DataFrame, name: str) -> DataFrame:
+    """Log how many rows of ``name`` were loaded, counted by the first action that reads ``df``.
+
+    The count rides along that action (an observation), so reporting costs no extra pass
+    over the feed; a background thread logs it once the action has finished.
+    """
+    observation = Observation(f"loaded_{name}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+
+    def wait_and_log() -> None:
+        log_loaded_rows({name: observation})
+
+    threading.Thread(target=wait_and_log, name=f"rows-loaded-{name}", daemon=True).start()
+    return observed
+
+
 def ingest_patients(spark: SparkSession, path: str, run_ts: datetime, fmt: str = "parquet") -> DataFrame:
-    return ingest_feed(spark, PATIENT, path, run_ts, fmt)
+    return report_loaded_rows(ingest_feed(spark, PATIENT, path, run_ts, fmt), PATIENT.name)
 
 
 def ingest_encounters(spark: SparkSession, path: str, run_ts: datetime, fmt: str = "parquet") -> DataFrame:
-    return ingest_feed(spark, ENCOUNTER, path, run_ts, fmt)
+    return report_loaded_rows(ingest_feed(spark, ENCOUNTER, path, run_ts, fmt), ENCOUNTER.name)
 
 
 def ingest_treatments(spark: SparkSession, path: str, run_ts: datetime, fmt: str = "parquet") -> DataFrame:
-    return ingest_feed(spark, TREATMENT, path, run_ts, fmt)
+    return report_loaded_rows(ingest_feed(spark, TREATMENT, path, run_ts, fmt), TREATMENT.name)
 
 
 def ingest_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

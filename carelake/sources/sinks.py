@@ -9,6 +9,7 @@ report by naming the layers already written.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,13 +96,28 @@ def write_layer(
     fmt: str = "parquet",
     mode: str = "overwrite",
     options: Mapping[str, str] | None = None,
+    parallelism: int = 4,
 ) -> dict[str, str]:
-    """Write each named table to ``<root>/<layer>/<name>``; returns name -> path."""
-    paths = {}
-    for name, df in tables.items():
-        path = layer_path(root, layer, name)
-        write_table(df, path, fmt, mode, options=options)
-        paths[name] = path
+    """Write each named table to ``<root>/<layer>/<name>``; returns name -> path.
+
+    Up to ``parallelism`` tables are written as concurrent Spark jobs, so that small
+    tables (dimensions, KPIs) run alongside a large one instead of after it. Each table's
+    write is atomic on its own; the first failure is raised once all writes have ended.
+    """
+    paths = {name: layer_path(root, layer, name) for name in tables}
+
+    def save(name: str) -> None:
+        write_table(tables[name], paths[name], fmt, mode, options=options)
+
+    workers = max(1, min(parallelism, len(tables)))
+    if workers == 1:
+        for name in tables:
+            save(name)
+        return paths
+    with ThreadPoolExecutor(max_workers=workers, thread_name_prefix=f"write-{layer}") as pool:
+        futures = [pool.submit(save, name) for name in tables]
+    for future in futures:
+        future.result()
     return paths
 
 

@@ -157,3 +157,17 @@ def test_ingest_keeps_every_row_untouched(spark, data_dir):
     df = feeds.ingest_feed(spark, ENCOUNTER, source, RUN_TS)
     assert df.count() == raw.count()
     assert sorted(map(repr, df.select(*raw.columns).collect())) == sorted(map(repr, raw.collect()))
+
+
+def test_ingest_reports_rows_loaded_without_an_extra_pass(spark, data_dir, caplog):
+    import logging
+    import time
+
+    caplog.set_level(logging.INFO, logger="carelake.sources.feeds")
+    df = feeds.ingest_patients(spark, f"{data_dir}/sf0.001/patients.parquet", RUN_TS)
+    n = len(df.collect())
+    for _ in range(50):
+        if any(f"loaded {n} rows from the patients feed" in m for m in caplog.messages):
+            break
+        time.sleep(0.1)
+    assert any(f"loaded {n} rows from the patients feed" in m for m in caplog.messages)
