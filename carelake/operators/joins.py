@@ -82,8 +82,9 @@ def _salted_join(
 
 
 def _parent_keys(parent: DataFrame, key: str, parent_key: str | None) -> DataFrame:
+    """Distinct non-NULL parent keys; repeated parents collapse on the map side first."""
     pk = parent_key or key
-    return parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
+    return parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
 def fk_matched(
@@ -123,11 +124,19 @@ def fk_orphans(
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
-    """Child rows whose ``key`` is NULL or names no parent (an anti join)."""
+    """Child rows whose ``key`` is NULL or names no parent (an anti join).
+
+    Rows with a NULL key are orphans by definition and are passed straight through
+    instead of being shuffled, which would send every one of them to a single task.
+    """
     keys = _parent_keys(parent, key, parent_key)
+    missing = child.where(F.col(key).isNull())
+    present = child.where(F.col(key).isNotNull())
     if not skew_aware:
-        return child.join(keys, key, "left_anti").select(*child.columns)
-    return _salted_join(child, keys, key, "left_anti", partitions, min_hot_rows, hot, salt_by)
+        unmatched = present.join(keys, key, "left_anti").select(*child.columns)
+    else:
+        unmatched = _salted_join(present, keys, key, "left_anti", partitions, min_hot_rows, hot, salt_by)
+    return missing.unionByName(unmatched)
 
 
 def lookup(
@@ -161,7 +170,7 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     join instead of all of its rows.
     """
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias(_ROWS))
-    keys = _parent_keys(parent, key, parent_key).distinct()
+    keys = _parent_keys(parent, key, parent_key)
     return per_key.join(keys, key, "left_anti").agg(
         F.coalesce(F.sum(_ROWS), F.lit(0)).cast("long").alias("violations")
     )
