@@ -35,3 +35,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/carelake/{purpose}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of feeds on ``total_cores`` cores.
+
+    Shuffle partitions aim at ``target_partition_bytes`` of input per task (at least two
+    waves of tasks over all cores), so that each partition fits comfortably in executor
+    memory. Adaptive execution may then merge small partitions and split skewed ones at run
+    time. Apply the result when building the session, for example
+    ``SparkSession.builder.config(map=scale_settings(...))``.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }

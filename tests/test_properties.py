@@ -135,3 +135,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert bag(one) == bag(other)
+
+
+def test_scale_settings():
+    from carelake.runtime import scale_settings
+
+    conf = scale_settings(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert scale_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
