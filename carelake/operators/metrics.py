@@ -211,3 +211,43 @@ def financial_indicators(fact_treatments: DataFrame) -> DataFrame:
         F.col("cancelled_cost") / F.col("total_cost"),
     )
     return sums.withColumn("cancelled_share", share)
+
+
+# Day bands between an encounter and its treatment's procedure date.
+LEAD_BANDS = (("before", None, -1), ("same day", 0, 0), ("1-7", 1, 7), ("8-30", 8, 30), ("31+", 31, None))
+
+
+def treatment_lead_time(
+    fact_treatments: DataFrame,
+    fact_encounters: DataFrame,
+    *,
+    skew_aware: bool = True,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Treatments per (procedure_name, lead_band): days from the encounter's date to the procedure date.
+
+    Bands are 'before' (the procedure predates its encounter), 'same day', '1-7', '8-30'
+    and '31+'; 'UNKNOWN' when either date is missing. The encounter time is looked up
+    with the skew-aware join, since one encounter may own a large share of treatments.
+    """
+    from carelake.operators.joins import lookup
+
+    joined = lookup(
+        fact_treatments.select("treatment_id", "encounter_id", "procedure_name", "procedure_date"),
+        fact_encounters,
+        "encounter_id",
+        ["encounter_timestamp"],
+        skew_aware=skew_aware,
+        partitions=partitions,
+        salt_by=["treatment_id"],
+    )
+    days = F.datediff(F.col("procedure_date"), F.to_date("encounter_timestamp"))
+    band = F.when(days.isNull(), F.lit(UNKNOWN_BAND))
+    for label, low, high in LEAD_BANDS:
+        if low is None:
+            band = band.when(days <= high, F.lit(label))
+        elif high is None:
+            band = band.when(days >= low, F.lit(label))
+        else:
+            band = band.when(days.between(low, high), F.lit(label))
+    return joined.groupBy("procedure_name", band.alias("lead_band")).agg(_count().alias("treatments"))

@@ -214,3 +214,66 @@ def enforce_foreign_key(
         (relation.child, FOREIGN_KEY, relation.column),
         violations,
     )
+
+
+def rejected_rows(
+    typed: dict[str, DataFrame],
+    *,
+    skew_aware: bool = True,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows the silver rules leave out, per (table_name, rule, key) with their count.
+
+    Rules: ``null_key`` (rows without a key), ``repeated_key`` (surplus rows of a key
+    beyond the one kept) and ``orphan`` (a kept row whose foreign key is NULL or names no
+    cleaned parent, including parents that were themselves left out). Only keys are
+    reported, never other columns. For each table the counts add up to the feed's rows
+    minus the cleaned table's rows.
+    """
+    from carelake.operators.cleaning import drop_copies
+    from carelake.operators.joins import fk_matched
+
+    patients, encounters, treatments = typed["patients"], typed["encounters"], typed["treatments"]
+
+    def repeated(df: DataFrame, table: str, key: str) -> DataFrame:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        surplus = per_key.where(F.col(key).isNotNull() & (F.col("_n") > 1))
+        return surplus.select(
+            F.lit(table).alias("table_name"),
+            F.lit("repeated_key").alias("rule"),
+            F.col(key).cast("string").alias("key"),
+            (F.col("_n") - 1).cast("long").alias("rows"),
+        )
+
+    def orphans(df: DataFrame, table: str, key: str, parent: DataFrame, fk: str) -> DataFrame:
+        lost = fk_orphans(df.select(key, fk), parent, fk, skew_aware=skew_aware, partitions=partitions)
+        return lost.select(
+            F.lit(table).alias("table_name"),
+            F.lit("orphan").alias("rule"),
+            F.col(key).cast("string").alias("key"),
+            F.lit(1).cast("long").alias("rows"),
+        )
+
+    null_keys = patients.where(F.col("patient_id").isNull()).agg(F.count(F.lit(1)).alias("rows")).where(
+        F.col("rows") > 0
+    ).select(
+        F.lit("patients").alias("table_name"),
+        F.lit("null_key").alias("rule"),
+        F.lit(None).cast("string").alias("key"),
+        F.col("rows").cast("long"),
+    )
+    known_patients = patients.select("patient_id").where(F.col("patient_id").isNotNull())
+    encounter_pairs = drop_copies(encounters.select("encounter_id", "patient_id"))
+    kept_encounters = fk_matched(encounter_pairs, known_patients, "patient_id", skew_aware=skew_aware,
+                                 partitions=partitions, salt_by=["encounter_id"])
+    treatment_pairs = drop_copies(treatments.select("treatment_id", "encounter_id"))
+    return union_reports(
+        [
+            null_keys,
+            repeated(patients, "patients", "patient_id"),
+            repeated(encounters, "encounters", "encounter_id"),
+            orphans(encounter_pairs, "encounters", "encounter_id", known_patients, "patient_id"),
+            repeated(treatments, "treatments", "treatment_id"),
+            orphans(treatment_pairs, "treatments", "treatment_id", kept_encounters, "encounter_id"),
+        ]
+    )

@@ -400,6 +400,23 @@ def financial_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.financial_indicators(_fact_treatments(spark, source_dir))
 
 
+def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the silver rules leave out of each feed, per rule and key (keys only)."""
+    return quality.rejected_rows({n: typed_feed(spark, source_dir, n) for n in ENTITY_NAMES})
+
+
+def treatment_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead-time bands per procedure over the treatment fact.
+
+    The inner lookup of each treatment's encounter time drops the same orphans that the
+    treatment fact drops, so one skew-aware join does the work of building the fact and
+    joining it again.
+    """
+    typed = typed_feed(spark, source_dir, "treatments")
+    treatments = cleaning.silver_treatments(typed, None, check_parents=False)
+    return metrics.treatment_lead_time(treatments, _silver_encounters(spark, source_dir))
+
+
 # --- generation ---------------------------------------------------------------------
 
 

@@ -333,6 +333,43 @@ UNION ALL SELECT 'gold_fact_encounters', count(*)::BIGINT FROM fact_encounters
 UNION ALL SELECT 'gold_fact_treatments', count(*)::BIGINT FROM fact_treatments""",
 )
 
+SILVER_REJECTS = _with(
+    TYPED_ENCOUNTERS,
+    """, known AS (SELECT DISTINCT patient_id FROM patients WHERE patient_id IS NOT NULL),
+enc AS (SELECT DISTINCT encounter_id, patient_id FROM typed_encounters),
+kept_enc AS (SELECT encounter_id FROM enc WHERE patient_id IN (SELECT patient_id FROM known)),
+trt AS (SELECT DISTINCT treatment_id, encounter_id FROM treatments)
+SELECT 'patients' AS table_name, 'null_key' AS rule, CAST(NULL AS VARCHAR) AS key, count(*)::BIGINT AS rows
+FROM patients WHERE patient_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'patients', 'repeated_key', CAST(patient_id AS VARCHAR), (count(*) - 1)::BIGINT
+FROM patients WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1
+UNION ALL
+SELECT 'encounters', 'repeated_key', encounter_id, (count(*) - 1)::BIGINT
+FROM encounters WHERE encounter_id IS NOT NULL GROUP BY encounter_id HAVING count(*) > 1
+UNION ALL
+SELECT 'encounters', 'orphan', encounter_id, 1::BIGINT FROM enc
+WHERE patient_id IS NULL OR patient_id NOT IN (SELECT patient_id FROM known)
+UNION ALL
+SELECT 'treatments', 'repeated_key', treatment_id, (count(*) - 1)::BIGINT
+FROM treatments WHERE treatment_id IS NOT NULL GROUP BY treatment_id HAVING count(*) > 1
+UNION ALL
+SELECT 'treatments', 'orphan', treatment_id, 1::BIGINT FROM trt
+WHERE encounter_id IS NULL OR encounter_id NOT IN (SELECT encounter_id FROM kept_enc)""",
+)
+
+TREATMENT_LEAD_TIME = _with(
+    _GOLD,
+    """SELECT procedure_name, lead_band, count(*)::BIGINT AS treatments
+FROM (SELECT t.procedure_name,
+             CASE WHEN d IS NULL THEN 'UNKNOWN' WHEN d < 0 THEN 'before' WHEN d = 0 THEN 'same day'
+                  WHEN d <= 7 THEN '1-7' WHEN d <= 30 THEN '8-30' ELSE '31+' END AS lead_band
+      FROM (SELECT t.procedure_name,
+                   date_diff('day', CAST(e.encounter_timestamp AS DATE), t.procedure_date) AS d
+            FROM fact_treatments t JOIN fact_encounters e ON t.encounter_id = e.encounter_id) t)
+GROUP BY procedure_name, lead_band""",
+)
+
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
@@ -384,4 +421,6 @@ REFERENCE_SQL = {
     "write_bronze": WRITE_BRONZE,
     "write_silver": WRITE_SILVER,
     "write_gold": WRITE_GOLD,
+    "silver_rejects": SILVER_REJECTS,
+    "treatment_lead_time": TREATMENT_LEAD_TIME,
 }

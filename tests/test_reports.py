@@ -45,3 +45,18 @@ def test_quality_report_counts_every_check(spark, data_dir):
     assert len(rows) == 11
     assert rows[("patients", "not_null", "patient_id")] > 0
     assert rows[("treatments", "foreign_key", "encounter_id")] > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rejected_and_kept_rows_add_up_to_the_feed(spark, data_dir, scale):
+    source = f"{data_dir}/{scale}"
+    rejected = {}
+    for r in catalog.silver_rejects(spark, source).collect():
+        rejected[r.table_name] = rejected.get(r.table_name, 0) + r.rows
+    kept = {
+        "patients": catalog.silver_patients(spark, source).count(),
+        "encounters": catalog.silver_encounters(spark, source).count(),
+        "treatments": catalog.silver_treatments(spark, source).count(),
+    }
+    for table, n in kept.items():
+        assert rejected.get(table, 0) + n == catalog.raw_feed(spark, source, table).count(), table
