@@ -251,3 +251,41 @@ def treatment_lead_time(
         else:
             band = band.when(days.between(low, high), F.lit(label))
     return joined.groupBy("procedure_name", band.alias("lead_band")).agg(_count().alias("treatments"))
+
+
+def doctor_monthly_load(fact_encounters: DataFrame) -> DataFrame:
+    """Per (doctor_id, month): encounters, distinct patients and the CANCELLED share.
+
+    NULL doctor and NULL month are groups of their own; doctor ids compare exactly.
+    """
+    return (
+        fact_encounters.groupBy("doctor_id", _visit_month(fact_encounters))
+        .agg(
+            _count().alias("encounters"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.count_if(_is(CANCELLED_STATUS)).alias("_cancelled"),
+        )
+        .select(
+            "doctor_id",
+            "month",
+            "encounters",
+            "patients",
+            (F.col("_cancelled") / F.col("encounters")).alias("cancelled_share"),
+        )
+    )
+
+
+def unit_procedure_mix(fact_treatments: DataFrame) -> DataFrame:
+    """Per (hospital_unit, procedure_name): treatments, their cost and its share of the unit's cost.
+
+    The unit totals are a window over the aggregated rows (units x procedures), never over
+    the facts; the share is NULL when either cost is NULL or the unit's cost is zero.
+    """
+    mix = fact_treatments.groupBy("hospital_unit", "procedure_name").agg(
+        _count().alias("treatments"), F.sum("cost").alias("total_cost")
+    )
+    unit_cost = F.sum("total_cost").over(Window.partitionBy("hospital_unit"))
+    share = F.when(
+        F.col("total_cost").isNotNull() & unit_cost.isNotNull() & (unit_cost != 0), F.col("total_cost") / unit_cost
+    )
+    return mix.withColumn("cost_share", share)

@@ -417,6 +417,14 @@ def treatment_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.treatment_lead_time(treatments, _silver_encounters(spark, source_dir))
 
 
+def doctor_monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.doctor_monthly_load(_fact_encounters(spark, source_dir))
+
+
+def unit_procedure_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.unit_procedure_mix(_fact_treatments(spark, source_dir))
+
+
 # --- generation ---------------------------------------------------------------------
 
 

@@ -370,6 +370,24 @@ FROM (SELECT t.procedure_name,
 GROUP BY procedure_name, lead_band""",
 )
 
+DOCTOR_MONTHLY_LOAD = _with(
+    _GOLD,
+    """SELECT doctor_id, CAST(date_trunc('month', encounter_timestamp) AS DATE) AS month,
+       count(*)::BIGINT AS encounters, count(DISTINCT patient_id)::BIGINT AS patients,
+       (count(*) FILTER (WHERE status = 'CANCELLED'))::DOUBLE / count(*) AS cancelled_share
+FROM fact_encounters GROUP BY 1, 2""",
+)
+
+UNIT_PROCEDURE_MIX = _with(
+    _GOLD,
+    """SELECT hospital_unit, procedure_name, treatments, total_cost,
+       CASE WHEN total_cost IS NULL OR unit_cost IS NULL OR unit_cost = 0 THEN NULL
+            ELSE total_cost / unit_cost END AS cost_share
+FROM (SELECT *, sum(total_cost) OVER (PARTITION BY hospital_unit) AS unit_cost
+      FROM (SELECT hospital_unit, procedure_name, count(*)::BIGINT AS treatments, sum(cost)::DOUBLE AS total_cost
+            FROM fact_treatments GROUP BY hospital_unit, procedure_name))""",
+)
+
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
@@ -423,4 +441,6 @@ REFERENCE_SQL = {
     "write_gold": WRITE_GOLD,
     "silver_rejects": SILVER_REJECTS,
     "treatment_lead_time": TREATMENT_LEAD_TIME,
+    "doctor_monthly_load": DOCTOR_MONTHLY_LOAD,
+    "unit_procedure_mix": UNIT_PROCEDURE_MIX,
 }
