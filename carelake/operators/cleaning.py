@@ -137,7 +137,7 @@ def silver_encounters(
 
 def silver_treatments(
     typed: DataFrame,
-    encounters: DataFrame,
+    encounters: DataFrame | None,
     *,
     deduplicate: bool = True,
     copies: bool = True,
@@ -145,7 +145,11 @@ def silver_treatments(
     skew_aware: bool = True,
     partitions: int | None = None,
 ) -> DataFrame:
-    """One row per treatment id, kept when its encounter_id names a cleaned encounter, flagged billable."""
+    """One row per treatment id, kept when its encounter_id names a cleaned encounter, flagged billable.
+
+    With ``check_parents=False`` no encounters are needed (pass ``None``): a later inner
+    lookup against the cleaned encounters drops the orphans instead.
+    """
     df = _one_per_key(typed, "treatment_id", copies) if deduplicate else typed
     if check_parents:
         hot = hot_keys(typed, "encounter_id", partitions) if skew_aware else None

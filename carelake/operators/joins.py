@@ -52,6 +52,12 @@ def hot_keys(
     )
 
 
+def _plain_join(child: DataFrame, parent: DataFrame, key: str, how: str) -> DataFrame:
+    joined = child.join(parent, key, how)
+    extra = [c for c in parent.columns if c != key] if how == "inner" else []
+    return joined.select(*child.columns, *extra)
+
+
 def _salted_join(
     child: DataFrame,
     parent: DataFrame,
@@ -62,13 +68,19 @@ def _salted_join(
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
-    hot = F.broadcast(hot if hot is not None else hot_keys(child, key, partitions, min_rows))
+    """Join with the hot keys of ``child`` salted over several slices.
+
+    The hot-key list stays part of the plan (a broadcast of at most one row per shuffle
+    partition), so building the join triggers no job and Spark reuses the key-count
+    exchange on both sides.
+    """
+    hot_local = F.broadcast(hot if hot is not None else hot_keys(child, key, partitions, min_rows))
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns)])
-    salted_child = child.join(hot, key, "left").withColumn(
+    salted_child = child.join(hot_local, key, "left").withColumn(
         _SALT,
         F.when(F.col(_SLICES).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SLICES))),
     ).drop(_SLICES)
-    salted_parent = parent.join(hot, key, "left").withColumn(
+    salted_parent = parent.join(hot_local, key, "left").withColumn(
         _SALT,
         F.explode(
             F.when(F.col(_SLICES).isNull(), F.array(F.lit(0))).otherwise(
@@ -108,7 +120,7 @@ def fk_matched(
     """
     keys = _parent_keys(parent, key, parent_key)
     if not skew_aware:
-        return child.join(keys, key, "left_semi").select(*child.columns)
+        return _plain_join(child, keys, key, "left_semi")
     return _salted_join(child, keys, key, "left_semi", partitions, min_hot_rows, hot, salt_by)
 
 
@@ -133,7 +145,7 @@ def fk_orphans(
     missing = child.where(F.col(key).isNull())
     present = child.where(F.col(key).isNotNull())
     if not skew_aware:
-        unmatched = present.join(keys, key, "left_anti").select(*child.columns)
+        unmatched = _plain_join(present, keys, key, "left_anti")
     else:
         unmatched = _salted_join(present, keys, key, "left_anti", partitions, min_hot_rows, hot, salt_by)
     return missing.unionByName(unmatched)
@@ -158,7 +170,7 @@ def lookup(
     """
     attrs = parent.select(F.col(key), *[F.col(c) for c in columns]).where(F.col(key).isNotNull())
     if not skew_aware:
-        return child.join(attrs, key, "inner").select(*child.columns, *columns)
+        return _plain_join(child, attrs, key, "inner")
     return _salted_join(child, attrs, key, "inner", partitions, min_hot_rows, hot, salt_by)
 
 

@@ -63,7 +63,6 @@ def test_semi_join_never_multiplies_rows(spark):
 
 
 def test_dedupe_is_idempotent_and_keeps_one_row_per_key(feeds):
-    typed = catalog.type_patients(feeds["patients"].sparkSession, None) if False else None
     from carelake.operators.casting import type_patients
 
     typed = type_patients(feeds["patients"])
