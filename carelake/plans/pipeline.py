@@ -175,6 +175,7 @@ def _read(spark: SparkSession, settings: RunSettings, layer: str, names) -> dict
 
 
 def _mark_done(spark: SparkSession, settings: RunSettings, stage: str) -> None:
+    """Record that ``stage`` finished for this run id (read by ``stage_done`` on resume)."""
     marker = spark.createDataFrame(
         [(stage, settings.run_id, datetime.now(timezone.utc).isoformat())],
         "stage string, run_id string, completed_at string",
@@ -203,7 +204,7 @@ def run_stage_extract(spark: SparkSession, settings: RunSettings) -> DataFrame:
     return spark.createDataFrame([(r["dataset"], int(r["rows"])) for r in counts], "dataset string, rows bigint")
 
 
-def run_stage_bronze(spark: SparkSession, settings: RunSettings) -> DataFrame:
+def run_stage_bronze(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """Type the feeds, run the nine table checks, and store bronze only when all pass."""
     observations = {n: Observation(f"loaded_{n}") for n in ENTITY_NAMES}
     typed = typed_feeds(extract(spark, settings, observations))
@@ -214,11 +215,12 @@ def run_stage_bronze(spark: SparkSession, settings: RunSettings) -> DataFrame:
         raise PipelineError(f"{exc}; layers written: none", (), exc) from exc
     _write(spark, settings, BRONZE, {BRONZE_TABLES[n]: typed[n] for n in ENTITY_NAMES})
     log_loaded_rows(observations)
-    _mark_done(spark, settings, "bronze")
+    if mark:
+        _mark_done(spark, settings, "bronze")
     return _report_frame(spark, counts, TABLE_CHECK_ORDER)
 
 
-def run_stage_silver(spark: SparkSession, settings: RunSettings) -> DataFrame:
+def run_stage_silver(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """From stored bronze: two foreign-key gates, then store the silver layer."""
     bronze = _read(spark, settings, BRONZE, BRONZE_TABLES.values())
     patients = bronze[BRONZE_TABLES["patients"]]
@@ -250,7 +252,8 @@ def run_stage_silver(spark: SparkSession, settings: RunSettings) -> DataFrame:
                                                        check_parents=False),
     }
     _write(spark, settings, SILVER, silver)
-    _mark_done(spark, settings, "silver")
+    if mark:
+        _mark_done(spark, settings, "silver")
     return _report_frame(spark, counts, FOREIGN_KEY_ORDER)
 
 
@@ -308,7 +311,7 @@ def analytics_tables(
     }
 
 
-def run_stage_gold(spark: SparkSession, settings: RunSettings) -> DataFrame:
+def run_stage_gold(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """From stored silver: write the star schema; return rows stored per gold table."""
     silver = _read(spark, settings, SILVER, SILVER_TABLES.values())
     tables = gold_tables(
@@ -319,16 +322,18 @@ def run_stage_gold(spark: SparkSession, settings: RunSettings) -> DataFrame:
         partitions=settings.partitions,
     )
     _write(spark, settings, GOLD, tables)
-    _mark_done(spark, settings, "gold")
+    if mark:
+        _mark_done(spark, settings, "gold")
     p = settings.profile
     return stored_row_counts(spark, p.output_root, GOLD, list(GOLD_TABLES), p.output_format)
 
 
-def run_stage_kpis(spark: SparkSession, settings: RunSettings) -> DataFrame:
+def run_stage_kpis(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """From the stored gold facts: write the four KPI tables; return rows stored per table."""
     gold = _read(spark, settings, GOLD, ["gold_fact_encounters", "gold_fact_treatments"])
     _write(spark, settings, GOLD, kpi_tables(gold["gold_fact_encounters"], gold["gold_fact_treatments"]))
-    _mark_done(spark, settings, "kpis")
+    if mark:
+        _mark_done(spark, settings, "kpis")
     p = settings.profile
     return stored_row_counts(spark, p.output_root, GOLD, list(KPI_TABLES), p.output_format)
 
@@ -391,12 +396,13 @@ def run_one_shot(
     ``$PIPELINE_CONFIG_PATH``. Returns the eleven check rows.
     """
     s = settings or settings_from_config(config_path, profile, run_ts, spark)
-    bronze_report = run_stage_bronze(spark, s)
-    silver_report = run_stage_silver(spark, s)
+    # A one-shot run always starts from the raw feeds, so it keeps no stage markers.
+    bronze_report = run_stage_bronze(spark, s, mark=False)
+    silver_report = run_stage_silver(spark, s, mark=False)
     written = (BRONZE, SILVER)
     try:
-        run_stage_gold(spark, s)
-        run_stage_kpis(spark, s)
+        run_stage_gold(spark, s, mark=False)
+        run_stage_kpis(spark, s, mark=False)
     except Exception as exc:
         raise PipelineError(f"gold stage failed: {exc}; layers written: {', '.join(written)}", written, exc) from exc
     counts = collect_report(bronze_report.unionByName(silver_report))
