@@ -252,8 +252,7 @@ def check_positive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = quality_report(spark, source_dir)
-    return report.where(F.col("rule") == quality.FOREIGN_KEY)
+    return pipeline.foreign_key_report({n: typed_feed(spark, source_dir, n) for n in ENTITY_NAMES})
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

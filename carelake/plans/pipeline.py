@@ -409,13 +409,13 @@ def run_one_shot(
     return _report_frame(spark, counts, TABLE_CHECK_ORDER + FOREIGN_KEY_ORDER)
 
 
-def quality_report(
+def foreign_key_report(
     typed: Mapping[str, DataFrame], *, skew_aware: bool = True, partitions: int | None = None
 ) -> DataFrame:
-    """All eleven checks on the typed feeds, every count computed; nothing fails or is written.
+    """The two foreign-key checks as the silver gates see them, on typed feeds.
 
-    Foreign keys are counted as the silver gates see them: each child kept once per key,
-    against the cleaned parents.
+    Each child is kept once per key and checked against the cleaned parents: patients
+    with an id, and encounters whose patient is one of them.
     """
     patients, encounters, treatments = (typed[n] for n in ENTITY_NAMES)
     parent_patients = patients.select("patient_id").where(F.col("patient_id").isNotNull())
@@ -423,11 +423,19 @@ def quality_report(
     enc_pairs = encounters.select("encounter_id", "patient_id").distinct()
     trt_pairs = treatments.select("treatment_id", "encounter_id").distinct()
     clean_encounters = fk_matched(enc_pairs, parent_patients, "patient_id", skew_aware=skew_aware,
-                                  partitions=partitions)
+                                  partitions=partitions, salt_by=["encounter_id"])
     return union_reports(
         [
-            table_report(typed),
             check_foreign_key(enc_pairs, parent_patients, ENCOUNTER_PATIENT),
             check_foreign_key(trt_pairs, clean_encounters, TREATMENT_ENCOUNTER),
         ]
     )
+
+
+def quality_report(
+    typed: Mapping[str, DataFrame], *, skew_aware: bool = True, partitions: int | None = None
+) -> DataFrame:
+    """All eleven checks on the typed feeds, every count computed; nothing fails or is written."""
+    return union_reports(
+        [table_report(typed), foreign_key_report(typed, skew_aware=skew_aware, partitions=partitions)]
+    )
