@@ -289,3 +289,34 @@ def unit_procedure_mix(fact_treatments: DataFrame) -> DataFrame:
         F.col("total_cost").isNotNull() & unit_cost.isNotNull() & (unit_cost != 0), F.col("total_cost") / unit_cost
     )
     return mix.withColumn("cost_share", share)
+
+
+def patient_timeline(dim_patient: DataFrame, fact_encounters: DataFrame, fact_treatments: DataFrame) -> DataFrame:
+    """Per cleaned patient: first and last encounter time, encounters, treatments and billable cost.
+
+    Both facts are aggregated per patient (map-side combined, so a patient with a large
+    share of all encounters costs one row per task) before they meet the patient
+    dimension; patients without encounters keep zero counts and NULL times and cost.
+    """
+    visits = fact_encounters.groupBy("patient_id").agg(
+        F.min("encounter_timestamp").alias("first_encounter"),
+        F.max("encounter_timestamp").alias("last_encounter"),
+        _count().alias("encounters"),
+    )
+    care = fact_treatments.groupBy("patient_id").agg(
+        _count().alias("treatments"),
+        F.sum(F.when(F.col("is_billable"), F.col("cost"))).alias("billable_cost"),
+    )
+    return (
+        dim_patient.select("patient_id")
+        .join(visits, "patient_id", "left")
+        .join(care, "patient_id", "left")
+        .select(
+            "patient_id",
+            "first_encounter",
+            "last_encounter",
+            F.coalesce(F.col("encounters"), F.lit(0)).cast("long").alias("encounters"),
+            F.coalesce(F.col("treatments"), F.lit(0)).cast("long").alias("treatments"),
+            "billable_cost",
+        )
+    )

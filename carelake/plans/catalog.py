@@ -424,6 +424,12 @@ def unit_procedure_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.unit_procedure_mix(_fact_treatments(spark, source_dir))
 
 
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.patient_timeline(
+        _dim_patient(spark, source_dir), _fact_encounters(spark, source_dir), _fact_treatments(spark, source_dir)
+    )
+
+
 # --- generation ---------------------------------------------------------------------
 
 

@@ -388,6 +388,17 @@ FROM (SELECT *, sum(total_cost) OVER (PARTITION BY hospital_unit) AS unit_cost
             FROM fact_treatments GROUP BY hospital_unit, procedure_name))""",
 )
 
+PATIENT_TIMELINE = _with(
+    _GOLD,
+    """SELECT p.patient_id, v.first_encounter, v.last_encounter, coalesce(v.encounters, 0)::BIGINT AS encounters,
+       coalesce(c.treatments, 0)::BIGINT AS treatments, c.billable_cost
+FROM dim_patient p
+LEFT JOIN (SELECT patient_id, min(encounter_timestamp) AS first_encounter, max(encounter_timestamp) AS last_encounter,
+                  count(*) AS encounters FROM fact_encounters GROUP BY patient_id) v ON p.patient_id = v.patient_id
+LEFT JOIN (SELECT patient_id, count(*) AS treatments, sum(cost) FILTER (WHERE is_billable)::DOUBLE AS billable_cost
+           FROM fact_treatments GROUP BY patient_id) c ON p.patient_id = c.patient_id""",
+)
+
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
@@ -443,4 +454,5 @@ REFERENCE_SQL = {
     "treatment_lead_time": TREATMENT_LEAD_TIME,
     "doctor_monthly_load": DOCTOR_MONTHLY_LOAD,
     "unit_procedure_mix": UNIT_PROCEDURE_MIX,
+    "patient_timeline": PATIENT_TIMELINE,
 }
