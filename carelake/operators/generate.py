@@ -6,23 +6,22 @@ partitioning, and a retried task recomputes identical rows. Rows are produced by
 ``spark.range`` and never pass through the driver.
 
 Children pick their parent uniformly with replacement from the distinct parent keys.
-Those keys get a dense index 0..P-1 in key order, computed without a single-partition
-window: the keys are range-partitioned and sorted, each row takes its position within
-its partition, and a running sum over the per-partition counts (one row per partition)
-gives each partition's offset. A child row then draws an index in [0, P) and finds its
-parent by an equi-join on that index, which is uniform and so never skewed.
+Those keys get a dense index 0..P-1 in key order (``carelake.operators.ranking``); a child
+row draws an index in [0, P) and finds its parent by an equi-join on that index, which is
+uniform and so never skewed.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.functions.draws import draw_index, pick
-from carelake.runtime import checkpoint_root
+from carelake.operators.ranking import IDX as _IDX
+from carelake.operators.ranking import dense_index
 from carelake.model import (
     ENCOUNTER_FEED_SCHEMA,
     ENCOUNTER_STATUSES,
@@ -51,9 +50,6 @@ NAME_SYLLABLES = (
     "lor", "mi", "nor", "os", "pe", "ra", "sol", "ta", "ul", "ven", "wen", "yor",
 )
 
-_IDX = "_parent_idx"
-_ROW = "_row_in_part"
-_PART = "_part"
 
 
 def _years_before(day: date, years: int) -> date:
@@ -119,30 +115,6 @@ def generate_patients(
     return _conform(df, like, PATIENT_FEED_SCHEMA)
 
 
-def dense_index(keys: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """(``_parent_idx``, key): distinct non-NULL keys numbered 0..P-1 in ascending key order.
-
-    The numbering depends only on the key values, not on how they are partitioned.
-    """
-    spark = keys.sparkSession
-    checkpoint_root(spark)
-    parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    ranged = distinct.repartitionByRange(parts, key).sortWithinPartitions(key)
-    mid = F.monotonically_increasing_id()
-    positioned = ranged.select(
-        F.col(key),
-        F.shiftright(mid, 33).alias(_PART),
-        (mid.bitwiseAND(F.lit((1 << 33) - 1))).alias(_ROW),
-    ).checkpoint(eager=True)
-    sizes = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return positioned.join(F.broadcast(offsets), _PART).select(
-        (F.col("_offset") + F.col(_ROW)).alias(_IDX), F.col(key)
-    )
-
-
 def _draw_parent(
     children: DataFrame,
     parents: DataFrame | None,
@@ -158,7 +130,7 @@ def _draw_parent(
             raise ValueError("no parents to draw from")
         drawn = draw_index(seed, key, F.col("id"), int(parent_count))
         return children.withColumn(key, dense_value(drawn))
-    index = dense_index(parents, key, partitions)
+    index = dense_index(parents, [key], partitions)
     size = index.count()
     if size == 0:
         raise ValueError(f"no non-NULL {key} values to draw parents from")

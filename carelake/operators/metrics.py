@@ -320,3 +320,40 @@ def patient_timeline(dim_patient: DataFrame, fact_encounters: DataFrame, fact_tr
             "billable_cost",
         )
     )
+
+
+READMISSION_DAYS = 30
+
+
+def readmissions(fact_encounters: DataFrame, days: int = READMISSION_DAYS, partitions: int | None = None) -> DataFrame:
+    """Per (hospital_unit, month): COMPLETED encounters, those followed by a readmission, and the rate.
+
+    A completed encounter with a time counts as readmitted when its patient has another
+    encounter that is not CANCELLED, strictly later and at most ``days`` days later. The
+    next visit of each (patient, time) comes from ``ranking.next_time``, which never
+    gathers one patient's encounters into a single task, and is attached to the
+    encounters by the skew-aware lookup on (patient, time).
+    """
+    from carelake.operators.joins import lookup
+    from carelake.operators.ranking import next_time
+
+    visits = fact_encounters.where(~F.coalesce(_is(CANCELLED_STATUS), F.lit(False))).select(
+        "patient_id", F.col("encounter_timestamp").alias("t")
+    )
+    following = next_time(visits, "patient_id", "t", partitions).select(
+        F.struct("patient_id", "t").alias("_visit"), "next_time"
+    )
+    index = fact_encounters.where(_is(BILLABLE_STATUS) & F.col("encounter_timestamp").isNotNull()).select(
+        "encounter_id",
+        "hospital_unit",
+        "encounter_timestamp",
+        F.struct(F.col("patient_id"), F.col("encounter_timestamp").alias("t")).alias("_visit"),
+    )
+    joined = lookup(index, following, "_visit", ["next_time"], partitions=partitions, salt_by=["encounter_id"])
+    window_end = F.col("encounter_timestamp") + F.make_dt_interval(F.lit(days))
+    readmitted = F.col("next_time").isNotNull() & (F.col("next_time") <= window_end)
+    return (
+        joined.groupBy("hospital_unit", _visit_month(joined))
+        .agg(_count().alias("completed_encounters"), F.count_if(readmitted).alias("readmissions"))
+        .withColumn("readmission_rate", F.col("readmissions") / F.col("completed_encounters"))
+    )

@@ -430,6 +430,10 @@ def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.readmissions(_fact_encounters(spark, source_dir))
+
+
 # --- generation ---------------------------------------------------------------------
 
 

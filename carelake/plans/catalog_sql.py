@@ -399,6 +399,23 @@ LEFT JOIN (SELECT patient_id, count(*) AS treatments, sum(cost) FILTER (WHERE is
            FROM fact_treatments GROUP BY patient_id) c ON p.patient_id = c.patient_id""",
 )
 
+READMISSIONS = _with(
+    _GOLD,
+    """, visits AS (SELECT DISTINCT patient_id, encounter_timestamp AS t FROM fact_encounters
+                WHERE status IS DISTINCT FROM 'CANCELLED' AND encounter_timestamp IS NOT NULL
+                  AND patient_id IS NOT NULL),
+following AS (SELECT patient_id, t, lead(t) OVER (PARTITION BY patient_id ORDER BY t) AS next_time FROM visits),
+idx AS (SELECT e.hospital_unit, e.encounter_timestamp, f.next_time
+        FROM fact_encounters e JOIN following f ON e.patient_id = f.patient_id AND e.encounter_timestamp = f.t
+        WHERE e.status = 'COMPLETED')
+SELECT hospital_unit, CAST(date_trunc('month', encounter_timestamp) AS DATE) AS month,
+       count(*)::BIGINT AS completed_encounters,
+       count(*) FILTER (WHERE next_time <= encounter_timestamp + INTERVAL 30 DAY)::BIGINT AS readmissions,
+       (count(*) FILTER (WHERE next_time <= encounter_timestamp + INTERVAL 30 DAY))::DOUBLE / count(*)
+       AS readmission_rate
+FROM idx GROUP BY 1, 2""",
+)
+
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
@@ -455,4 +472,5 @@ REFERENCE_SQL = {
     "doctor_monthly_load": DOCTOR_MONTHLY_LOAD,
     "unit_procedure_mix": UNIT_PROCEDURE_MIX,
     "patient_timeline": PATIENT_TIMELINE,
+    "readmissions": READMISSIONS,
 }

@@ -8,7 +8,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators import generate
+from carelake.operators import generate, ranking
 from carelake.plans import catalog, pipeline
 from carelake.plans.datagen import generate_raw_files
 from carelake.sources.profiles import resolve_profile
@@ -48,7 +48,7 @@ def test_dense_index_numbers_distinct_keys_in_order(spark):
     keys = ["b", "a", None, "c", "a", "ENC1", "enc1", " a", "b"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     for parts in (1, 3, 16):
-        got = sorted((r[0], r[1]) for r in generate.dense_index(df, "k", parts).collect())
+        got = sorted((r[0], r[1]) for r in ranking.dense_index(df, ["k"], parts).collect())
         expected = list(enumerate(sorted({k for k in keys if k is not None})))
         assert got == expected
 
