@@ -19,17 +19,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.model import (
-    ENCOUNTER,
-    ENCOUNTER_PATIENT,
-    ENCOUNTER_STATUSES,
-    ENTITIES,
-    ENTITY_NAMES,
-    PATIENT,
-    TREATMENT,
-    TREATMENT_ENCOUNTER,
-    TREATMENT_STATUSES,
-)
+from carelake.model import ENCOUNTER, ENCOUNTER_STATUSES, ENTITIES, ENTITY_NAMES, PATIENT, TREATMENT_STATUSES
 from carelake.operators import cleaning, generate, joins, metrics, quality, star
 from carelake.operators.casting import apply_types
 from carelake.plans import pipeline

@@ -6,7 +6,6 @@ import collections
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.operators import generate, ranking
 from carelake.plans import catalog, pipeline
