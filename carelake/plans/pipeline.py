@@ -98,8 +98,12 @@ FOREIGN_KEY_ORDER = [
 ]
 
 
-class PipelineError(RuntimeError):
-    """A run stopped; ``layers_written`` names the layers stored before it stopped."""
+class PipelineError(ValueError):
+    """A run stopped; ``layers_written`` names the layers stored before it stopped.
+
+    A ``ValueError``, as a broken data rule is, so callers that catch ``ValueError``
+    around a run keep working; the failed check itself is the ``__cause__``.
+    """
 
     def __init__(self, message: str, layers_written: tuple[str, ...], cause: Exception | None = None):
         super().__init__(message)

@@ -114,3 +114,9 @@ def test_bronze_stage_writes_nothing_on_failure_and_rerun_is_stable(spark, tmp_r
     pipeline.run_stage_bronze(spark, good)
     second = sorted(map(tuple, spark.read.parquet(f"{tmp_root}/out/bronze/bronze_treatments").collect()), key=repr)
     assert first == second
+
+
+def test_broken_rules_raise_value_errors(spark, tmp_root):
+    config = write_feeds(tmp_root, {"patients": add_line(PATIENTS_CSV, PATIENTS_CSV.splitlines()[1])})
+    with pytest.raises(ValueError):
+        pipeline.run_one_shot(spark, config, run_ts=RUN_TS)
