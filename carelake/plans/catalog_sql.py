@@ -67,12 +67,13 @@ _SILVER = ",\n".join([TYPED_PATIENTS, TYPED_ENCOUNTERS, SILVER_PATIENTS_CTE, SIL
 _GOLD = ",\n".join([_SILVER, SILVER_TREATMENTS_CTE, FACT_ENCOUNTERS_CTE, FACT_TREATMENTS_CTE, DIM_PATIENT_CTE])
 
 
-def _with(ctes: str, body: str) -> str:
+def with_ctes(ctes: str, body: str) -> str:
+    """``WITH <ctes> <body>``: a statement over the shared typed, silver and gold CTEs."""
     return f"WITH {ctes}\n{body}"
 
 
-TYPE_PATIENTS = _with(TYPED_PATIENTS, "SELECT * FROM typed_patients")
-TYPE_ENCOUNTERS = _with(TYPED_ENCOUNTERS, "SELECT * FROM typed_encounters")
+TYPE_PATIENTS = with_ctes(TYPED_PATIENTS, "SELECT * FROM typed_patients")
+TYPE_ENCOUNTERS = with_ctes(TYPED_ENCOUNTERS, "SELECT * FROM typed_encounters")
 TYPE_TREATMENTS = "SELECT treatment_id, encounter_id, procedure_name, procedure_date, cost, status FROM treatments"
 
 CHECK_NOT_NULL = """
@@ -133,7 +134,7 @@ QUALITY_REPORT = "\nUNION ALL\n".join(
                                     CHECK_FOREIGN_KEY)
 )
 
-DEDUPE_BY_KEY = _with(
+DEDUPE_BY_KEY = with_ctes(
     TYPED_PATIENTS,
     """SELECT patient_id, first_name, last_name, gender, date_of_birth, email, phone_number, insurance_type,
        registration_date
@@ -144,7 +145,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY patient_id A
 WHERE rn = 1""",
 )
 
-FILL_DEFAULTS = _with(
+FILL_DEFAULTS = with_ctes(
     TYPED_PATIENTS,
     """SELECT patient_id, first_name, last_name, coalesce(gender, 'UNKNOWN') AS gender, date_of_birth, email,
        phone_number, coalesce(insurance_type, 'UNKNOWN') AS insurance_type, registration_date
@@ -170,50 +171,50 @@ FK_ORPHANS = """SELECT * FROM treatments
 WHERE encounter_id IS NULL
    OR encounter_id NOT IN (SELECT encounter_id FROM encounters WHERE encounter_id IS NOT NULL)"""
 
-SILVER_PATIENTS = _with(_SILVER, "SELECT * FROM silver_patients")
-SILVER_ENCOUNTERS = _with(_SILVER, "SELECT * FROM silver_encounters")
-SILVER_TREATMENTS = _with(",\n".join([_SILVER, SILVER_TREATMENTS_CTE]), "SELECT * FROM silver_treatments")
+SILVER_PATIENTS = with_ctes(_SILVER, "SELECT * FROM silver_patients")
+SILVER_ENCOUNTERS = with_ctes(_SILVER, "SELECT * FROM silver_encounters")
+SILVER_TREATMENTS = with_ctes(",\n".join([_SILVER, SILVER_TREATMENTS_CTE]), "SELECT * FROM silver_treatments")
 
-DIM_PATIENT = _with(_GOLD, "SELECT * FROM dim_patient")
-DIM_DOCTOR = _with(_SILVER, "SELECT DISTINCT doctor_id FROM silver_encounters")
-DIM_HOSPITAL_UNIT = _with(_SILVER, "SELECT DISTINCT hospital_unit FROM silver_encounters")
-DIM_DATE = _with(
+DIM_PATIENT = with_ctes(_GOLD, "SELECT * FROM dim_patient")
+DIM_DOCTOR = with_ctes(_SILVER, "SELECT DISTINCT doctor_id FROM silver_encounters")
+DIM_HOSPITAL_UNIT = with_ctes(_SILVER, "SELECT DISTINCT hospital_unit FROM silver_encounters")
+DIM_DATE = with_ctes(
     _SILVER,
     """SELECT date, year(date)::INTEGER AS year, month(date)::INTEGER AS month, day(date)::INTEGER AS day
 FROM (SELECT DISTINCT encounter_timestamp AS date FROM silver_encounters)""",
 )
-DIM_DATE_DAY = _with(
+DIM_DATE_DAY = with_ctes(
     _SILVER,
     """SELECT date, year(date)::INTEGER AS year, month(date)::INTEGER AS month, day(date)::INTEGER AS day
 FROM (SELECT DISTINCT CAST(encounter_timestamp AS DATE) AS date FROM silver_encounters)""",
 )
-FACT_ENCOUNTERS = _with(_GOLD, "SELECT * FROM fact_encounters")
-FACT_TREATMENTS = _with(_GOLD, "SELECT * FROM fact_treatments")
+FACT_ENCOUNTERS = with_ctes(_GOLD, "SELECT * FROM fact_encounters")
+FACT_TREATMENTS = with_ctes(_GOLD, "SELECT * FROM fact_treatments")
 
-KPI_ENCOUNTER_COUNTS = _with(
+KPI_ENCOUNTER_COUNTS = with_ctes(
     _GOLD,
     """SELECT hospital_unit, encounter_type, count(*)::BIGINT AS total_encounters
 FROM fact_encounters GROUP BY hospital_unit, encounter_type""",
 )
-KPI_TREATMENT_COSTS = _with(
+KPI_TREATMENT_COSTS = with_ctes(
     _GOLD,
     """SELECT procedure_name, sum(cost)::DOUBLE AS total_cost
 FROM fact_treatments WHERE status = 'COMPLETED' GROUP BY procedure_name""",
 )
-KPI_CANCELLATION_RATE = _with(
+KPI_CANCELLATION_RATE = with_ctes(
     _GOLD,
     """SELECT procedure_name, count(*)::BIGINT AS total_treatments,
        count(*) FILTER (WHERE status = 'CANCELLED')::BIGINT AS cancelled_count,
        (count(*) FILTER (WHERE status = 'CANCELLED'))::DOUBLE / count(*) AS cancellation_rate
 FROM fact_treatments GROUP BY procedure_name""",
 )
-KPI_REVENUE_LOSS = _with(
+KPI_REVENUE_LOSS = with_ctes(
     _GOLD,
     """SELECT procedure_name, sum(cost)::DOUBLE AS revenue_lost
 FROM fact_treatments WHERE status = 'CANCELLED' GROUP BY procedure_name""",
 )
 
-PATIENT_DEMOGRAPHICS = _with(
+PATIENT_DEMOGRAPHICS = with_ctes(
     _GOLD,
     """SELECT gender, insurance_type, age_band, count(*)::BIGINT AS patients
 FROM (SELECT gender, insurance_type,
@@ -226,7 +227,7 @@ FROM (SELECT gender, insurance_type,
             FROM dim_patient))
 GROUP BY gender, insurance_type, age_band""",
 )
-REGISTRATION_TRENDS = _with(
+REGISTRATION_TRENDS = with_ctes(
     _GOLD,
     """SELECT month, new_patients,
        (sum(new_patients) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
@@ -234,38 +235,38 @@ REGISTRATION_TRENDS = _with(
 FROM (SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month, count(*)::BIGINT AS new_patients
       FROM dim_patient WHERE registration_date IS NOT NULL GROUP BY 1)""",
 )
-HOSPITAL_VISITS = _with(
+HOSPITAL_VISITS = with_ctes(
     _GOLD,
     """SELECT CAST(date_trunc('month', encounter_timestamp) AS DATE) AS month, hospital_unit,
        count(*)::BIGINT AS encounters, count(DISTINCT patient_id)::BIGINT AS patients
 FROM fact_encounters GROUP BY 1, 2""",
 )
-ENCOUNTERS_PER_DEPARTMENT = _with(
+ENCOUNTERS_PER_DEPARTMENT = with_ctes(
     _GOLD,
     "SELECT hospital_unit, count(*)::BIGINT AS total_encounters FROM fact_encounters GROUP BY hospital_unit",
 )
-ENCOUNTER_TYPE_DISTRIBUTION = _with(
+ENCOUNTER_TYPE_DISTRIBUTION = with_ctes(
     _GOLD,
     """SELECT encounter_type, count(*)::BIGINT AS encounters,
        count(*)::DOUBLE / (SELECT count(*) FROM fact_encounters) AS share
 FROM fact_encounters GROUP BY encounter_type""",
 )
-ENCOUNTER_CANCELLATION_RATE = _with(
+ENCOUNTER_CANCELLATION_RATE = with_ctes(
     _GOLD,
     """SELECT hospital_unit, count(*)::BIGINT AS total_encounters,
        count(*) FILTER (WHERE status = 'CANCELLED')::BIGINT AS cancelled_count,
        (count(*) FILTER (WHERE status = 'CANCELLED'))::DOUBLE / count(*) AS cancellation_rate
 FROM fact_encounters GROUP BY hospital_unit""",
 )
-BILLABLE_SPLIT = _with(
+BILLABLE_SPLIT = with_ctes(
     _GOLD,
     """SELECT is_billable, count(*)::BIGINT AS treatments, sum(cost)::DOUBLE AS total_cost
 FROM fact_treatments GROUP BY is_billable""",
 )
-TOTAL_TREATMENT_REVENUE = _with(
+TOTAL_TREATMENT_REVENUE = with_ctes(
     _GOLD, "SELECT sum(cost) FILTER (WHERE is_billable)::DOUBLE AS total_revenue FROM fact_treatments"
 )
-DEPARTMENT_WORKLOAD = _with(
+DEPARTMENT_WORKLOAD = with_ctes(
     _GOLD,
     """SELECT e.hospital_unit, e.encounters, e.patients, e.doctors, coalesce(t.treatments, 0)::BIGINT AS treatments,
        CASE WHEN e.doctors = 0 THEN NULL ELSE e.encounters::DOUBLE / e.doctors END AS encounters_per_doctor
@@ -275,7 +276,7 @@ FROM (SELECT hospital_unit, count(*)::BIGINT AS encounters, count(DISTINCT patie
 LEFT JOIN (SELECT hospital_unit, count(*)::BIGINT AS treatments FROM fact_treatments GROUP BY hospital_unit) t
   ON e.hospital_unit IS NOT DISTINCT FROM t.hospital_unit""",
 )
-FINANCIAL_INDICATORS = _with(
+FINANCIAL_INDICATORS = with_ctes(
     _GOLD,
     """SELECT hospital_unit, completed_cost, cancelled_cost, scheduled_cost, total_cost,
        CASE WHEN cancelled_cost IS NULL OR total_cost IS NULL OR total_cost = 0 THEN NULL
@@ -293,34 +294,21 @@ UNION ALL SELECT 'encounters', count(*)::BIGINT FROM encounters
 UNION ALL SELECT 'treatments', count(*)::BIGINT FROM treatments"""
 RUN_STAGE_EXTRACT = INGEST_ROW_COUNTS
 
-SCAN_CSV = """SELECT patient_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
-       nullif(gender, '') AS gender, nullif(date_of_birth, '') AS date_of_birth, nullif(email, '') AS email,
-       nullif(phone_number, '') AS phone_number, nullif(insurance_type, '') AS insurance_type,
-       nullif(registration_date, '') AS registration_date
-FROM patients"""
-
 WRITE_TABLE = TYPE_TREATMENTS
 WRITE_TABLE_APPEND = f"{TYPE_TREATMENTS}\nUNION ALL\n{TYPE_TREATMENTS}"
 
-OVERWRITE_PARTITIONS = _with(
-    TYPED_ENCOUNTERS,
-    """SELECT * FROM typed_encounters WHERE hospital_unit IS DISTINCT FROM 'CARDIOLOGY'
-UNION ALL
-SELECT * FROM typed_encounters WHERE hospital_unit = 'CARDIOLOGY' AND status = 'COMPLETED'""",
-)
-
 WRITE_BRONZE = """SELECT 'bronze_patients' AS table_name, count(*)::BIGINT AS rows FROM patients
 UNION ALL SELECT 'bronze_encounters', count(*)::BIGINT FROM encounters
 UNION ALL SELECT 'bronze_treatments', count(*)::BIGINT FROM treatments"""
 
-WRITE_SILVER = _with(
+WRITE_SILVER = with_ctes(
     ",\n".join([_SILVER, SILVER_TREATMENTS_CTE]),
     """SELECT 'silver_patients' AS table_name, count(*)::BIGINT AS rows FROM silver_patients
 UNION ALL SELECT 'silver_encounters', count(*)::BIGINT FROM silver_encounters
 UNION ALL SELECT 'silver_treatments', count(*)::BIGINT FROM silver_treatments""",
 )
 
-WRITE_GOLD = _with(
+WRITE_GOLD = with_ctes(
     _GOLD,
     """SELECT 'gold_dim_patients' AS table_name, count(*)::BIGINT AS rows FROM dim_patient
 UNION ALL SELECT 'gold_dim_doctor', count(DISTINCT doctor_id)::BIGINT
@@ -333,7 +321,7 @@ UNION ALL SELECT 'gold_fact_encounters', count(*)::BIGINT FROM fact_encounters
 UNION ALL SELECT 'gold_fact_treatments', count(*)::BIGINT FROM fact_treatments""",
 )
 
-SILVER_REJECTS = _with(
+SILVER_REJECTS = with_ctes(
     TYPED_ENCOUNTERS,
     """, known AS (SELECT DISTINCT patient_id FROM patients WHERE patient_id IS NOT NULL),
 enc AS (SELECT DISTINCT encounter_id, patient_id FROM typed_encounters),
@@ -358,7 +346,7 @@ SELECT 'treatments', 'orphan', treatment_id, 1::BIGINT FROM trt
 WHERE encounter_id IS NULL OR encounter_id NOT IN (SELECT encounter_id FROM kept_enc)""",
 )
 
-TREATMENT_LEAD_TIME = _with(
+TREATMENT_LEAD_TIME = with_ctes(
     _GOLD,
     """SELECT procedure_name, lead_band, count(*)::BIGINT AS treatments
 FROM (SELECT t.procedure_name,
@@ -370,7 +358,7 @@ FROM (SELECT t.procedure_name,
 GROUP BY procedure_name, lead_band""",
 )
 
-DOCTOR_MONTHLY_LOAD = _with(
+DOCTOR_MONTHLY_LOAD = with_ctes(
     _GOLD,
     """SELECT doctor_id, CAST(date_trunc('month', encounter_timestamp) AS DATE) AS month,
        count(*)::BIGINT AS encounters, count(DISTINCT patient_id)::BIGINT AS patients,
@@ -378,7 +366,7 @@ DOCTOR_MONTHLY_LOAD = _with(
 FROM fact_encounters GROUP BY 1, 2""",
 )
 
-UNIT_PROCEDURE_MIX = _with(
+UNIT_PROCEDURE_MIX = with_ctes(
     _GOLD,
     """SELECT hospital_unit, procedure_name, treatments, total_cost,
        CASE WHEN total_cost IS NULL OR unit_cost IS NULL OR unit_cost = 0 THEN NULL
@@ -388,7 +376,7 @@ FROM (SELECT *, sum(total_cost) OVER (PARTITION BY hospital_unit) AS unit_cost
             FROM fact_treatments GROUP BY hospital_unit, procedure_name))""",
 )
 
-PATIENT_TIMELINE = _with(
+PATIENT_TIMELINE = with_ctes(
     _GOLD,
     """SELECT p.patient_id, v.first_encounter, v.last_encounter, coalesce(v.encounters, 0)::BIGINT AS encounters,
        coalesce(c.treatments, 0)::BIGINT AS treatments, c.billable_cost
@@ -399,7 +387,7 @@ LEFT JOIN (SELECT patient_id, count(*) AS treatments, sum(cost) FILTER (WHERE is
            FROM fact_treatments GROUP BY patient_id) c ON p.patient_id = c.patient_id""",
 )
 
-READMISSIONS = _with(
+READMISSIONS = with_ctes(
     _GOLD,
     """, visits AS (SELECT DISTINCT patient_id, encounter_timestamp AS t FROM fact_encounters
                 WHERE status IS DISTINCT FROM 'CANCELLED' AND encounter_timestamp IS NOT NULL
@@ -459,11 +447,8 @@ REFERENCE_SQL = {
     "financial_indicators": FINANCIAL_INDICATORS,
     "ingest_row_counts": INGEST_ROW_COUNTS,
     "run_stage_extract": RUN_STAGE_EXTRACT,
-    "scan_csv": SCAN_CSV,
-    "scan_csv_strict": SCAN_CSV,
     "write_table": WRITE_TABLE,
     "write_table_append": WRITE_TABLE_APPEND,
-    "overwrite_partitions": OVERWRITE_PARTITIONS,
     "write_bronze": WRITE_BRONZE,
     "write_silver": WRITE_SILVER,
     "write_gold": WRITE_GOLD,
