@@ -71,10 +71,13 @@ def _salted_join(
     """Join with the hot keys of ``child`` salted over several slices.
 
     The hot-key list stays part of the plan (a broadcast of at most one row per shuffle
-    partition), so building the join triggers no job and Spark reuses the key-count
-    exchange on both sides.
+    partition), so building the join triggers no job; it is cached, so the key count runs
+    once for both sides.
     """
-    hot_local = F.broadcast(hot if hot is not None else hot_keys(child, key, partitions, min_rows))
+    hot_frame = hot if hot is not None else hot_keys(child, key, partitions, min_rows)
+    # Both sides of the join read the same few rows; caching them (at most one row per
+    # shuffle partition) keeps the key count from being computed once per side.
+    hot_local = F.broadcast(hot_frame.cache())
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns)])
     salted_child = child.join(hot_local, key, "left").withColumn(
         _SALT,
