@@ -1,4 +1,7 @@
-"""One broken rule at a time: which gate fires and which layers were written."""
+"""One broken rule at a time: which gate fires and which layers were written.
+
+The rows added or changed below are made up for the tests.
+"""
 
 from __future__ import annotations
 

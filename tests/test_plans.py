@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from carelake.plans import catalog, pipeline
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode: str = "simple") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 @pytest.mark.parametrize(
@@ -25,7 +31,7 @@ def test_no_python_udf_or_cartesian_product(spark, data_dir, name):
 def test_table_checks_scan_each_feed_once(spark, data_dir):
     typed = {n: catalog.typed_feed(spark, f"{data_dir}/sf0.001", n) for n in ("patients", "encounters", "treatments")}
     report = pipeline.table_report(typed)
-    text = report._jdf.queryExecution().optimizedPlan().toString()
+    text = _plan(report, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert text.count("Relation [") == 3
 
 
