@@ -132,3 +132,16 @@ def test_analytics_from_stored_gold(spark, golden_run):
     assert counts["total_treatment_revenue"] == 1
     revenue = read_table(spark, f"{root}/out/analytics/total_treatment_revenue").first()[0]
     assert revenue == pytest.approx(1000.10 + 500.20)
+
+
+def test_command_line_runs_stages_and_reports_failures(spark, tmp_path, capsys):
+    from carelake.__main__ import main
+    from tests.golden import PATIENTS_CSV, add_line
+
+    config = write_feeds(str(tmp_path))
+    assert main(["--config", config, "--stage", "bronze", "--run-id", RUN_TS.isoformat()]) == 0
+    assert "patients\tnot_null\tpatient_id\t0" in capsys.readouterr().out
+    assert main(["--config", config, "--stage", "all", "--resume", "--run-id", RUN_TS.isoformat()]) == 0
+    assert (tmp_path / "out" / "gold" / "gold_kpi_revenue_loss").is_dir()
+    bad = write_feeds(str(tmp_path / "bad"), {"patients": add_line(PATIENTS_CSV, PATIENTS_CSV.splitlines()[1])})
+    assert main(["--config", bad]) == 1
