@@ -357,3 +357,34 @@ def readmissions(fact_encounters: DataFrame, days: int = READMISSION_DAYS, parti
         .agg(_count().alias("completed_encounters"), F.count_if(readmitted).alias("readmissions"))
         .withColumn("readmission_rate", F.col("readmissions") / F.col("completed_encounters"))
     )
+
+
+def length_of_stay(fact_encounters: DataFrame, fact_treatments: DataFrame) -> DataFrame:
+    """Per (hospital_unit, encounter_type): encounters with a dated treatment and their stay in days.
+
+    The stay of an encounter is the number of days from its date to the latest procedure
+    date among its treatments (negative when every procedure predates the encounter).
+    Treatments are first reduced to one row per encounter, combined on the map side, so
+    an encounter owning a large share of all treatments costs one row per task, and the
+    join that follows is one-to-one.
+    """
+    last_procedure = (
+        fact_treatments.where(F.col("procedure_date").isNotNull())
+        .groupBy("encounter_id")
+        .agg(F.max("procedure_date").alias("_last"))
+    )
+    stays = (
+        fact_encounters.where(F.col("encounter_timestamp").isNotNull())
+        .join(last_procedure, "encounter_id")
+        .select(
+            "hospital_unit",
+            "encounter_type",
+            F.datediff(F.col("_last"), F.to_date("encounter_timestamp")).alias("_stay"),
+        )
+    )
+    return stays.groupBy("hospital_unit", "encounter_type").agg(
+        _count().alias("encounters"),
+        F.avg("_stay").alias("avg_stay_days"),
+        F.min("_stay").alias("min_stay_days"),
+        F.max("_stay").alias("max_stay_days"),
+    )

@@ -424,6 +424,10 @@ def readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.readmissions(_fact_encounters(spark, source_dir))
 
 
+def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.length_of_stay(_fact_encounters(spark, source_dir), _fact_treatments(spark, source_dir))
+
+
 # --- generation ---------------------------------------------------------------------
 
 

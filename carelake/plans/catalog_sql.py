@@ -404,6 +404,19 @@ SELECT hospital_unit, CAST(date_trunc('month', encounter_timestamp) AS DATE) AS
 FROM idx GROUP BY 1, 2""",
 )
 
+LENGTH_OF_STAY = with_ctes(
+    _GOLD,
+    """SELECT e.hospital_unit, e.encounter_type, count(*)::BIGINT AS encounters,
+       avg(date_diff('day', CAST(e.encounter_timestamp AS DATE), t.last_date))::DOUBLE AS avg_stay_days,
+       min(date_diff('day', CAST(e.encounter_timestamp AS DATE), t.last_date))::INTEGER AS min_stay_days,
+       max(date_diff('day', CAST(e.encounter_timestamp AS DATE), t.last_date))::INTEGER AS max_stay_days
+FROM fact_encounters e
+JOIN (SELECT encounter_id, max(procedure_date) AS last_date FROM fact_treatments
+      WHERE procedure_date IS NOT NULL GROUP BY encounter_id) t ON e.encounter_id = t.encounter_id
+WHERE e.encounter_timestamp IS NOT NULL
+GROUP BY e.hospital_unit, e.encounter_type""",
+)
+
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
@@ -458,4 +471,5 @@ REFERENCE_SQL = {
     "unit_procedure_mix": UNIT_PROCEDURE_MIX,
     "patient_timeline": PATIENT_TIMELINE,
     "readmissions": READMISSIONS,
+    "length_of_stay": LENGTH_OF_STAY,
 }
