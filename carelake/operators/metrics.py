@@ -388,3 +388,21 @@ def length_of_stay(fact_encounters: DataFrame, fact_treatments: DataFrame) -> Da
         F.min("_stay").alias("min_stay_days"),
         F.max("_stay").alias("max_stay_days"),
     )
+
+
+def cost_outliers(fact_treatments: DataFrame, quantile: float = 0.99, accuracy: int = 10_000) -> DataFrame:
+    """Treatments whose cost lies above the approximate ``quantile`` of their procedure's costs.
+
+    The limit per procedure (NULL is a procedure of its own) comes from a fixed-size
+    quantile sketch whose rank error is at most ``1 / accuracy``; the sketches are combined
+    on the map side, so the shuffle carries one per procedure and task. NULL and NaN costs
+    take no part. Returns treatment_id, encounter_id, procedure_name, cost and cost_limit.
+    """
+    costs = fact_treatments.where(F.col("cost").isNotNull() & ~F.isnan("cost"))
+    limits = costs.groupBy(F.col("procedure_name").alias("_procedure")).agg(
+        F.percentile_approx("cost", quantile, accuracy).alias("cost_limit")
+    )
+    joined = costs.join(limits, costs["procedure_name"].eqNullSafe(limits["_procedure"]))
+    return joined.where(F.col("cost") > F.col("cost_limit")).select(
+        "treatment_id", "encounter_id", "procedure_name", "cost", "cost_limit"
+    )

@@ -428,6 +428,10 @@ def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.length_of_stay(_fact_encounters(spark, source_dir), _fact_treatments(spark, source_dir))
 
 
+def cost_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.cost_outliers(_fact_treatments(spark, source_dir))
+
+
 # --- generation ---------------------------------------------------------------------
 
 

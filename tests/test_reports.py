@@ -60,3 +60,28 @@ def test_rejected_and_kept_rows_add_up_to_the_feed(spark, data_dir, scale):
     }
     for table, n in kept.items():
         assert rejected.get(table, 0) + n == catalog.raw_feed(spark, source, table).count(), table
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cost_limits_are_within_the_sketch_rank_error(spark, data_dir, scale):
+    import bisect
+    import math
+
+    facts = catalog.fact_treatments(spark, f"{data_dir}/{scale}")
+    costs: dict = {}
+    for r in facts.select("treatment_id", "procedure_name", "cost").collect():
+        if r.cost is not None and not math.isnan(r.cost):
+            costs.setdefault(r.procedure_name, []).append((r.cost, r.treatment_id))
+    outliers = metrics.cost_outliers(facts).collect()
+    limits = {r.procedure_name: r.cost_limit for r in outliers}
+    flagged = {r.treatment_id for r in outliers}
+    for procedure, values in costs.items():
+        values.sort()
+        ordered = [c for c, _ in values]
+        if procedure not in limits:
+            continue
+        limit = limits[procedure]
+        rank = bisect.bisect_right(ordered, limit) / len(ordered)
+        assert abs(rank - 0.99) <= 1 / 10_000 + 1 / len(ordered), procedure
+        assert {t for c, t in values if c > limit} == {r.treatment_id for r in outliers if r.procedure_name == procedure}
+    assert flagged <= {t for values in costs.values() for _, t in values}
