@@ -277,3 +277,22 @@ def rejected_rows(
             orphans(treatment_pairs, "treatments", "treatment_id", kept_encounters, "encounter_id"),
         ]
     )
+
+
+def contact_conflicts(typed_patients: DataFrame) -> DataFrame:
+    """Per repeated patient id: rows, distinct phone numbers and distinct case-folded emails.
+
+    Only ids delivered more than once appear (NULL ids are left out). Repeats of an id may
+    differ in contact details; ids with more than one phone or email need a decision on
+    which contact is current. The counts are combined on the map side per (id, value).
+    """
+    known = typed_patients.where(F.col("patient_id").isNotNull())
+    return (
+        known.groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("phone_number").alias("phone_numbers"),
+            F.count_distinct(F.lower("email")).alias("emails"),
+        )
+        .where(F.col("rows") > 1)
+    )

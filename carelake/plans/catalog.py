@@ -432,6 +432,10 @@ def cost_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.cost_outliers(_fact_treatments(spark, source_dir))
 
 
+def contact_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.contact_conflicts(typed_feed(spark, source_dir, "patients"))
+
+
 # --- generation ---------------------------------------------------------------------
 
 

@@ -417,6 +417,10 @@ WHERE e.encounter_timestamp IS NOT NULL
 GROUP BY e.hospital_unit, e.encounter_type""",
 )
 
+CONTACT_CONFLICTS = """SELECT patient_id, count(*)::BIGINT AS rows, count(DISTINCT phone_number)::BIGINT AS phone_numbers,
+       count(DISTINCT lower(email))::BIGINT AS emails
+FROM patients WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1"""
+
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
@@ -472,4 +476,5 @@ REFERENCE_SQL = {
     "patient_timeline": PATIENT_TIMELINE,
     "readmissions": READMISSIONS,
     "length_of_stay": LENGTH_OF_STAY,
+    "contact_conflicts": CONTACT_CONFLICTS,
 }
