@@ -75,8 +75,6 @@ def _salted_join(
     once for both sides.
     """
     hot_frame = hot if hot is not None else hot_keys(child, key, partitions, min_rows)
-    # Both sides of the join read the same few rows; caching them (at most one row per
-    # shuffle partition) keeps the key count from being computed once per side.
     hot_local = F.broadcast(hot_frame.cache())
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns)])
     salted_child = child.join(hot_local, key, "left").withColumn(
