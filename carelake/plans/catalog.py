@@ -28,7 +28,7 @@ from carelake.runtime import scratch_folder
 from carelake.sources import feeds
 from carelake.sources.feeds import ingest_feed, ingest_row_counts as _row_counts, read_feed, stamp_lineage
 from carelake.sources.profiles import resolve_profile
-from carelake.sources.sinks import read_table, stored_row_counts, write_layer, write_table
+from carelake.sources.sinks import read_layer, read_table, stored_row_counts, write_layer, write_table
 
 # Run time stamped into lineage by the catalog's ingest queries, fixed so results repeat.
 RUN_TS = datetime(2026, 1, 2, 3, 4, 5)
@@ -163,16 +163,19 @@ def write_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_gold(spark: SparkSession, source_dir: str, root: str) -> None:
-    patients = _silver_patients(spark, source_dir)
-    encounters = _silver_encounters(spark, source_dir)
-    tables = {
-        "gold_dim_patients": star.dim_patient(patients),
-        "gold_dim_doctor": star.dim_doctor(encounters),
-        "gold_dim_hospital_unit": star.dim_hospital_unit(encounters),
-        "gold_dim_date": star.dim_date(encounters),
-        "gold_fact_encounters": star.fact_encounters(encounters),
-        "gold_fact_treatments": _fact_treatments(spark, source_dir),
+    """Store the cleaned feeds under ``root``, then the star schema built from the stored copies.
+
+    Each cleaned table is computed once and read back, instead of being recomputed from
+    the raw feeds for every dimension and fact that uses it.
+    """
+    silver = {
+        "silver_patients": silver_patients(spark, source_dir),
+        "silver_encounters": silver_encounters(spark, source_dir),
+        "silver_treatments": silver_treatments(spark, source_dir),
     }
+    write_layer(silver, root, pipeline.SILVER)
+    stored = read_layer(spark, root, pipeline.SILVER, list(silver))
+    tables = pipeline.gold_tables(stored["silver_patients"], stored["silver_encounters"], stored["silver_treatments"])
     write_layer(tables, root, pipeline.GOLD)
 
 

@@ -171,3 +171,14 @@ def test_ingest_reports_rows_loaded_without_an_extra_pass(spark, data_dir, caplo
             break
         time.sleep(0.1)
     assert any(f"loaded {n} rows from the patients feed" in m for m in caplog.messages)
+
+
+def test_storage_profile_query_reads_every_feed(spark, data_dir):
+    from carelake.plans import catalog
+
+    source = f"{data_dir}/sf0.001"
+    rows = {r.dataset: r for r in catalog.storage_profiles(spark, source).collect()}
+    assert set(rows) == {"patients", "encounters", "treatments"}
+    for name, r in rows.items():
+        assert r.profile == "local" and r.format == "parquet" and r.location.endswith(f"{name}.parquet")
+        assert r.rows == spark.read.parquet(f"{source}/{name}.parquet").count()
