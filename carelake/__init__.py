@@ -13,6 +13,9 @@ analysis-ready tables:
                  reports, and the catalog of named queries over a folder of feeds;
 * ``streaming``  continuous ingestion of arriving encounter files.
 
+``python -m carelake`` runs the pipeline from a configuration file, one stage per
+scheduler task or all at once.
+
 Every operator is a plain function over DataFrames, so Catalyst sees one declarative plan;
 only gates, sinks and jobs trigger Spark actions.
 """
