@@ -38,3 +38,19 @@ def test_stream_appends_each_file_once_across_restarts(spark, tmp_root):
         assert r.batch_id == "encounter_" + r.ingestion_date.isoformat()
         assert r.source_file and isinstance(r.ingestion_ts, datetime.datetime)
     assert final.columns[-5:] == ["ingestion_date", "ingestion_ts", "source_file", "source_system", "batch_id"]
+
+
+def test_stream_reads_csv_landing_files(spark, tmp_root):
+    from carelake.model import ENCOUNTER
+    from carelake.sources.sinks import write_table
+    from carelake.streaming.ingest import ingest_stream
+
+    landing, bronze, checkpoint = f"{tmp_root}/landing", f"{tmp_root}/bronze", f"{tmp_root}/checkpoint"
+    rows = _rows(0, 5) + [("ENC00000099", None, "", "Out-Patient", "note, with comma", None, " GENERAL", None)]
+    write_table(spark.createDataFrame(rows, ENCOUNTER_FEED_SCHEMA), landing, "csv", "append")
+    query = ingest_stream(spark, ENCOUNTER, landing, bronze, checkpoint, fmt="csv")
+    query.awaitTermination()
+    out = {r.encounter_id: r for r in spark.read.parquet(bronze).collect()}
+    assert len(out) == 6
+    odd = out["ENC00000099"]
+    assert odd.patient_id is None and odd.diagnosis == "note, with comma" and odd.hospital_unit == " GENERAL"
