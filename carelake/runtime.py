@@ -20,11 +20,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating a local one only if none is set.
 
     The folder is also registered with the SparkContext, so that ``DataFrame.checkpoint``
-    writes there.
+    writes there. A session on a cluster must name one: its executors could not share a
+    folder on the driver's local disk.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage; a machine-local "
+                "folder is only used by local sessions"
+            )
         root = tempfile.mkdtemp(prefix="carelake-checkpoints-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if sc.getCheckpointDir() is None:
