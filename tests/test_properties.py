@@ -142,3 +142,37 @@ def test_scale_settings():
     conf = scale_settings(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
     assert scale_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_ordered_dedupe_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(alphabet="aAbé Ω1", max_size=3))
+    rows_strategy = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), text, text), min_size=1, max_size=60)
+
+    def null_last(value):
+        return (value is None, value if value is not None else "")
+
+    @settings(max_examples=12, deadline=None)
+    @given(rows_strategy)
+    def check(rows):
+        df = spark.createDataFrame(rows, "k bigint, a string, b string")
+        got = sorted((tuple(r) for r in cleaning.dedupe_by_key(df, ["k"], ["a", "b"]).collect()), key=repr)
+        best = {}
+        for k, a, b in rows:
+            rank = (null_last(a), null_last(b))
+            if k not in best or rank < best[k][0]:
+                best[k] = (rank, (k, a, b))
+        assert got == sorted((v for _, v in best.values()), key=repr)
+
+    check()
+
+
+def test_drop_copies_keeps_float_bits(spark):
+    import math
+
+    rows = [("T1", -0.0), ("T1", -0.0), ("T2", float("nan")), ("T2", float("nan")), ("T3", 0.0), ("T4", None)]
+    out = {r.k: r.v for r in cleaning.drop_copies(spark.createDataFrame(rows, "k string, v double")).collect()}
+    assert math.copysign(1.0, out["T1"]) == -1.0 and math.isnan(out["T2"]) and out["T3"] == 0.0
+    assert out["T4"] is None and len(out) == 4
