@@ -176,3 +176,31 @@ def test_drop_copies_keeps_float_bits(spark):
     out = {r.k: r.v for r in cleaning.drop_copies(spark.createDataFrame(rows, "k string, v double")).collect()}
     assert math.copysign(1.0, out["T1"]) == -1.0 and math.isnan(out["T2"]) and out["T3"] == 0.0
     assert out["T4"] is None and len(out) == 4
+
+
+def test_salted_joins_equal_plain_joins_on_random_skew(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.sampled_from(["h", "a", "b", "c", "d"]))
+    child_rows = st.lists(st.tuples(st.integers(0, 10**6), keys), min_size=1, max_size=80)
+    parent_keys = st.lists(st.sampled_from(["h", "a", "b", "x"]), max_size=6)
+
+    @settings(max_examples=10, deadline=None)
+    @given(child_rows, parent_keys, st.integers(1, 32))
+    def check(rows, parents, partitions):
+        # A key is always "h" for half of the rows, so it is hot for most partition counts.
+        rows = rows + [(i + 10**7, "h") for i in range(len(rows))]
+        child = spark.createDataFrame(rows, "id bigint, k string")
+        parent = spark.createDataFrame([(p, f"attr-{p}") for p in dict.fromkeys(parents)], "k string, attr string")
+        opts = dict(partitions=partitions, min_hot_rows=1, salt_by=["id"])
+        pairs = [
+            (joins.fk_matched(child, parent, "k", **opts), joins.fk_matched(child, parent, "k", skew_aware=False)),
+            (joins.fk_orphans(child, parent, "k", **opts), joins.fk_orphans(child, parent, "k", skew_aware=False)),
+            (joins.lookup(child, parent, "k", ["attr"], **opts),
+             joins.lookup(child, parent, "k", ["attr"], skew_aware=False)),
+        ]
+        for salted, plain in pairs:
+            assert bag(salted.collect()) == bag(plain.collect())
+
+    check()
