@@ -83,3 +83,71 @@ def ingest_stream_encounters(
     if query.exception() is not None:
         raise query.exception()
     return spark.read.parquet(bronze_path)
+
+
+BRONZE_ENCOUNTER_SCHEMA = (
+    "encounter_id string, patient_id bigint, encounter_timestamp string, encounter_type string, "
+    "diagnosis string, doctor_id string, hospital_unit string, status string, ingestion_date date, "
+    "ingestion_ts timestamp, source_file string, source_system string, batch_id string"
+)
+
+
+def stream_unit_hourly(
+    spark: SparkSession,
+    bronze_path: str,
+    out_path: str,
+    checkpoint_dir: str,
+    delay: str = "2 hours",
+    *,
+    available_now: bool = True,
+    processing_time: str | None = None,
+):
+    """Start counting encounters per hospital unit and hour from the streaming bronze table.
+
+    Event time is the encounter's wall-clock time; rows without a valid time are left
+    out. The watermark trails the latest event time seen by ``delay``: an hour is written
+    once the watermark has passed its end, and a row arriving after the watermark has
+    passed its hour is dropped as too late. State holds only the hours not yet final, so
+    it stays bounded however long the stream runs. Returns the streaming query.
+    """
+    from carelake.functions.parsing import strict_timestamp
+
+    events = (
+        spark.readStream.schema(BRONZE_ENCOUNTER_SCHEMA)
+        .parquet(bronze_path)
+        .select("hospital_unit", strict_timestamp("encounter_timestamp").cast("timestamp").alias("event_time"))
+        .where(F.col("event_time").isNotNull())
+    )
+    hourly = (
+        events.withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", "1 hour"), "hospital_unit")
+        .agg(F.count(F.lit(1)).alias("encounters"))
+        .select(
+            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
+            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            "hospital_unit",
+            "encounters",
+        )
+    )
+    writer = (
+        hourly.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .option("path", out_path)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def unit_hourly_counts(
+    spark: SparkSession, bronze_path: str, out_path: str, checkpoint_dir: str, delay: str = "2 hours"
+) -> DataFrame:
+    """Bring the hourly counts up to date with every bronze file present, then read them."""
+    query = stream_unit_hourly(spark, bronze_path, out_path, checkpoint_dir, delay)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(out_path)

@@ -54,3 +54,26 @@ def test_stream_reads_csv_landing_files(spark, tmp_root):
     assert len(out) == 6
     odd = out["ENC00000099"]
     assert odd.patient_id is None and odd.diagnosis == "note, with comma" and odd.hospital_unit == " GENERAL"
+
+
+def test_hourly_counts_close_hours_behind_the_watermark(spark, tmp_root):
+    from carelake.streaming.ingest import ingest_stream_encounters, unit_hourly_counts
+
+    landing, bronze = f"{tmp_root}/landing", f"{tmp_root}/bronze"
+
+    def deliver(times):
+        rows = [(f"ENC{t.replace(':', '').replace(' ', '').replace('-', '')}", 1001, t, "OUTPATIENT", "Asthma",
+                 "DR100", "GENERAL", "COMPLETED") for t in times]
+        spark.createDataFrame(rows, ENCOUNTER_FEED_SCHEMA).write.mode("append").parquet(landing)
+        ingest_stream_encounters(spark, landing, bronze, f"{tmp_root}/ck_bronze")
+        return unit_hourly_counts(spark, bronze, f"{tmp_root}/hourly", f"{tmp_root}/ck_hourly")
+
+    first = deliver([f"2025-01-01 {h:02d}:10:00" for h in range(10)])
+    # Latest time 09:10, so the watermark is 07:10: hours ending by then are final.
+    assert sorted((r.hour_start.hour, r.encounters) for r in first.collect()) == [(h, 1) for h in range(7)]
+    # 03:30 arrives after hour 03 was final and is dropped; 08:20 joins an open hour;
+    # 12:00 moves the watermark to 10:00, closing hours 07 to 09.
+    final = deliver(["2025-01-01 03:30:00", "2025-01-01 08:20:00", "2025-01-01 12:00:00"])
+    got = sorted((r.hour_start.hour, r.hospital_unit, r.encounters) for r in final.collect())
+    assert got == [(h, "GENERAL", 2 if h == 8 else 1) for h in range(10)]
+    assert {r.hour_end - r.hour_start for r in final.collect()} == {datetime.timedelta(hours=1)}
