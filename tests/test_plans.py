@@ -17,11 +17,16 @@ def _plan(df, mode: str = "simple") -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["fact_treatments", "kpi_cancellation_rate", "department_workload", "quality_report", "silver_treatments",
-     "hospital_visits", "registration_trends", "dedupe_by_key"],
+# Catalog queries that only read (the writing ones store tables when called).
+READ_ONLY = sorted(
+    n for n in dir(catalog)
+    if callable(getattr(catalog, n)) and not n.startswith(("_", "write", "run_", "analytics", "generate_raw", "raw_",
+                                                           "typed_", "feed_", "storage"))
+    and getattr(getattr(catalog, n), "__module__", "") == catalog.__name__
 )
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_udf_or_cartesian_product(spark, data_dir, name):
     plan = _plan(getattr(catalog, name)(spark, f"{data_dir}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
