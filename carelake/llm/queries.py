@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import packing, simhash_dedup, token_planes, tokens
-from carelake.llm.storage import stored
+from carelake.llm import decontamination, language, line_dedup, packing, simhash_dedup, token_planes, tokens
 from carelake.runtime import scratch_folder
 
 
@@ -23,6 +22,16 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without lines that an earlier one holds, exactly or nearly."""
+    return line_dedup.drop_repeated_lines(_table(spark, sf_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with each benchmark item that it holds, and where."""
+    return decontamination.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces with their place in sequences of 2,048 tokens."""
     ids = tokens.token_ids(_table(spark, sf_dir, "documents"), tokens.tokenizer_file(), end_id=1)
@@ -30,6 +39,14 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
 
 
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit(documents.where(~held_out), F.xxhash64("doc_id"))
+    return language.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its group of near copies."""
     found = simhash_dedup.near_duplicates(_table(spark, sf_dir, "documents"))
