@@ -10,6 +10,7 @@ Words are compared by 16-bit hashes, which keeps the compared lines small.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,18 +20,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
-from carelake.llm.edits import closest, words_of
+from carelake.llm.edits import closest
 from carelake.llm.hamming import close_pairs
+from carelake.llm.runs import whole_groups
 from carelake.llm.storage import ship_package, stored
 
 SIMILARITY = 0.8
 MAX_BITS = 3
 LEAST_WORDS = 5
 BUCKET_LINES = 20_000
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
+_PUNCTUATION = string.punctuation.encode()
+#: For each byte, its eight bits as eight one-byte counters in one integer.
+_BIT_COUNTS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
-def _describe(lines: list[list[str]], known: dict[str, int]) -> tuple[np.ndarray, list[bytes]]:
+def line_words(text: str | None) -> list[list[bytes]]:
+    """The words of each line of ``text``: small letters, no ASCII punctuation."""
+    return [line.split() for line in (text or "").lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION).split(b"\n")]
+
+
+def _describe(lines: list[list[bytes]], known: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
     """SimHash and 16-bit word hashes of each line."""
     if len(known) > _KNOWN_WORDS:
         known.clear()
@@ -40,8 +50,9 @@ def _describe(lines: list[list[str]], known: dict[str, int]) -> tuple[np.ndarray
     hashes = np.fromiter(map(known.__getitem__, words), "<u8", len(words))
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     starts = np.cumsum(sizes) - sizes
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+    parts = np.unique(np.concatenate([starts, np.arange(0, len(words), 255)]))  # a byte counts to 255
+    ones = np.add.reduceat(_BIT_COUNTS[hashes.view(np.uint8).reshape(-1, 8)], parts, axis=0).view(np.uint8)
+    ones = np.add.reduceat(ones, np.searchsorted(parts, starts), axis=0, dtype=np.int32)
     prints = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").reshape(-1)
     short = (hashes >> 48).astype("<u2").tobytes()
     return prints, [short[2 * a : 2 * (a + n)] for a, n in zip(starts.tolist(), sizes.tolist())]
@@ -56,16 +67,16 @@ def line_table(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     columns = ["doc_id", "line_no", "line", "fingerprint", "words"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        known: dict[bytes, int] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 ids, texts = (c.to_pylist() for c in batch.slice(start, 256).columns)
-                found = [(i, n, w) for i, t in zip(ids, texts) for n, x in enumerate((t or "").split("\n")) if len(w := words_of(x)) >= least_words]
+                found = [(i, n, w) for i, t in zip(ids, texts) for n, w in enumerate(line_words(t)) if len(w) >= least_words]
                 if not found:
                     continue
                 doc_ids, numbers, lines = zip(*found)
                 prints, words = _describe(lines, known)
-                names = np.array([xxhash.xxh64_intdigest(" ".join(x)) for x in lines], np.uint64).view(np.int64)
+                names = np.array([xxhash.xxh64_intdigest(b" ".join(x)) for x in lines], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(names), pa.array(prints), pa.array(words, pa.binary())], columns
                 )
@@ -96,28 +107,42 @@ def _similar_lines(lines: DataFrame, similarity: float, max_bits: int, blocks: i
         met.join(F.broadcast(large), "key", "left")  # at most one key in bucket_lines rows
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "fingerprint", "words")
+        .select("key.n", "key.bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "fingerprint", "words")
     )
 
-    def compare(batch: pa.Table) -> pa.Table:
-        names = batch.column("line").to_numpy()
-        prints = batch.column("fingerprint").to_numpy().view(np.uint64)
-        words = [np.frombuffer(w, "<u2").tolist() for w in batch.column("words").to_pylist()]
-        links, left = [], np.arange(len(names))
-        while len(left) > 1:
-            todo, left = [left[0]], left[1:]
-            while todo and len(left):
-                one = todo.pop()
-                joined = np.zeros(len(left), bool)
-                for at in np.flatnonzero(np.bitwise_count(prints[left] ^ prints[one]) <= max_bits):
-                    a, b = words[one], words[left[at]]
-                    joined[at] = closest(a, b, whole=True)[0] <= (1 - similarity) * max(len(a), len(b)) + 1e-9
-                links += [(names[x], names[one]) for x in left[joined]]
-                todo.extend(left[joined])
-                left = left[~joined]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, groups in whole_groups(batches, 4):
+            names = rows.column("line").to_numpy()
+            prints = rows.column("fingerprint").to_numpy().view(np.uint64)
+            links = [link for a, b in groups for link in _links(a, b, prints, rows.column("words"), similarity, max_bits)]
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(names[pairs[:, 0]]), pa.array(names[pairs[:, 1]])], ["a", "b"])
+
+    bucket = ["n", "bits", "low", "high"]
+    return dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long")
+
+
+def _links(start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, similarity: float, max_bits: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar rows from ``start`` to ``end``, enough to connect all that are similar."""
+    known: dict[int, list[int]] = {}
+
+    def line(at: int) -> list[int]:
+        if at not in known:
+            known[at] = np.frombuffer(words[at].as_py(), "<u2").tolist()
+        return known[at]
+
+    left = np.arange(start, end)
+    while len(left) > 1:
+        todo, left = [int(left[0])], left[1:]
+        while todo and len(left):
+            one = todo.pop()
+            joined = np.zeros(len(left), bool)
+            for at in np.flatnonzero(np.bitwise_count(prints[left] ^ prints[one]) <= max_bits).tolist():
+                a, b = line(one), line(int(left[at]))
+                joined[at] = closest(a, b, whole=True)[0] <= (1 - similarity) * max(len(a), len(b)) + 1e-9
+            yield from ((int(x), one) for x in left[joined])
+            todo.extend(left[joined].tolist())
+            left = left[~joined]
 
 
 def _pairs(blocks: int) -> list[tuple[int, int]]:

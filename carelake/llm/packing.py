@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carelake.llm.storage import ship_package, stored
 
 SEQUENCE_TOKENS = 2048
-SHARD_PIECES = 50_000
+SHARD_PIECES = 5_000
 
 
 class RoomTree:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, language, line_dedup, packing, simhash_dedup, token_planes, tokens
+from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, simhash_dedup, token_planes, tokens
 from carelake.runtime import scratch_folder
 
 
@@ -47,6 +47,18 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
+def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and how alike they are."""
+    return phrase_fingerprints.compare_with_edits(_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled as good than the corpus."""
+    good = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    documents = _table(spark, sf_dir, "documents").join(good, "doc_id", "left")
+    return lm_scoring.score_documents(documents, F.col("good"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its group of near copies."""
     found = simhash_dedup.near_duplicates(_table(spark, sf_dir, "documents"))

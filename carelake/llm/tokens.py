@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from carelake.llm.storage import ship_package
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -66,8 +66,8 @@ def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int, keep: tupl
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = text_encoder(rules.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 ids = to_ids([t or "" for t in part.column("_text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in columns), pa.array([i + end for i in ids], pa.binary())],
