@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,33 +28,56 @@ SIMILARITY = 0.8
 MAX_BITS = 3
 LEAST_WORDS = 5
 BUCKET_LINES = 20_000
-_KNOWN_WORDS = 500_000
+_ODD = 0x9E3779B97F4A7C15
 _PUNCTUATION = string.punctuation.encode()
 #: For each byte, its eight bits as eight one-byte counters in one integer.
 _BIT_COUNTS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
-def line_words(text: str | None) -> list[list[bytes]]:
-    """The words of each line of ``text``: small letters, no ASCII punctuation."""
-    return [line.split() for line in (text or "").lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION).split(b"\n")]
+class LineHasher:
+    """Words and lines of many texts at once, named by hashes that depend on their bytes alone.
 
+    A run's hash is a difference of running sums over powers of an odd number, divided by the
+    power at its start, which 64-bit arithmetic can do exactly.
+    """
 
-def _describe(lines: list[list[bytes]], known: dict[bytes, int]) -> tuple[np.ndarray, list[bytes]]:
-    """SimHash and 16-bit word hashes of each line."""
-    if len(known) > _KNOWN_WORDS:
-        known.clear()
-    words = [w for line in lines for w in line]
-    for word in set(words) - known.keys():
-        known[word] = xxhash.xxh64_intdigest(word)
-    hashes = np.fromiter(map(known.__getitem__, words), "<u8", len(words))
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    starts = np.cumsum(sizes) - sizes
-    parts = np.unique(np.concatenate([starts, np.arange(0, len(words), 255)]))  # a byte counts to 255
-    ones = np.add.reduceat(_BIT_COUNTS[hashes.view(np.uint8).reshape(-1, 8)], parts, axis=0).view(np.uint8)
-    ones = np.add.reduceat(ones, np.searchsorted(parts, starts), axis=0, dtype=np.int32)
-    prints = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").reshape(-1)
-    short = (hashes >> 48).astype("<u2").tobytes()
-    return prints, [short[2 * a : 2 * (a + n)] for a, n in zip(starts.tolist(), sizes.tolist())]
+    def __init__(self):
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def runs(self, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if len(self.powers) < len(items):
+            steps = [np.full(2 * len(items), x, np.uint64) for x in (_ODD, pow(_ODD, -1, 1 << 64))]
+            self.powers, self.inverses = (np.multiply.accumulate(x) for x in steps)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(items * self.powers[: len(items)])])
+        names = (sums[ends] - sums[starts]) * self.inverses[starts]
+        names = (names ^ names >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return names ^ names >> np.uint64(32)
+
+    def lines(self, texts: list[str | None], least_words: int) -> tuple[np.ndarray, ...]:
+        """(text, line_no, hash, first word, end) of each line with enough words, and all word hashes."""
+        clean = [(t or "").lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION) + b"\n" for t in texts]
+        data = np.frombuffer(b"".join(clean), np.uint8)
+        gap = np.concatenate([[True], data <= 32])  # ASCII white space and control characters
+        starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+        words = self.runs(data.astype(np.uint64), starts, ends)
+        breaks = np.flatnonzero(data == 10)
+        last = np.searchsorted(starts, breaks)
+        first = np.concatenate([[0], last[:-1]])
+        kept = np.flatnonzero(last - first >= least_words)
+        sizes = np.array([c.count(b"\n") for c in clean])
+        text = np.repeat(np.arange(len(texts)), sizes)
+        number = np.arange(len(breaks)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first, last = first[kept], last[kept]
+        return text[kept], number[kept], self.runs(words, first, last), first, last, words
+
+
+def simhashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each run of word hashes, the majority of each of their 64 bits."""
+    parts = np.unique(np.concatenate([first, last[last < len(words)], np.arange(0, len(words), 255)]))  # a byte counts to 255
+    ones = np.add.reduceat(_BIT_COUNTS[words.view(np.uint8).reshape(-1, 8)], parts, axis=0).view(np.uint8)
+    sums = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(ones, axis=0, dtype=np.int64)])
+    ones = sums[np.searchsorted(parts, last)] - sums[np.searchsorted(parts, first)]
+    return np.packbits(2 * ones > (last - first)[:, None], axis=1, bitorder="little").view("<i8").reshape(-1)
 
 
 def line_table(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -67,18 +89,18 @@ def line_table(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     columns = ["doc_id", "line_no", "line", "fingerprint", "words"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        hasher = LineHasher()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                ids, texts = (c.to_pylist() for c in batch.slice(start, 256).columns)
-                found = [(i, n, w) for i, t in zip(ids, texts) for n, w in enumerate(line_words(t)) if len(w) >= least_words]
-                if not found:
+                ids, texts = batch.slice(start, 256).columns
+                text, number, line, first, last, words = hasher.lines(texts.to_pylist(), least_words)
+                if not len(text):
                     continue
-                doc_ids, numbers, lines = zip(*found)
-                prints, words = _describe(lines, known)
-                names = np.array([xxhash.xxh64_intdigest(b" ".join(x)) for x in lines], np.uint64).view(np.int64)
+                short = (words >> np.uint64(48)).astype("<u2").tobytes()
+                codes = [short[2 * a : 2 * b] for a, b in zip(first.tolist(), last.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(names), pa.array(prints), pa.array(words, pa.binary())], columns
+                    [ids.take(pa.array(text)), pa.array(number, pa.int32()), pa.array(line.view(np.int64)), pa.array(simhashes(words, first, last)), pa.array(codes, pa.binary())],
+                    columns,
                 )
 
     return documents.select("doc_id", "text").mapInArrow(split, "doc_id long, line_no int, line long, fingerprint long, words binary")
@@ -101,20 +123,24 @@ def _similar_lines(lines: DataFrame, similarity: float, max_bits: int, blocks: i
     keys = [F.struct(F.lit(n).alias("n"), (block[i] * (1 << 16) + block[j]).alias("bits")) for n, (i, j) in enumerate(_pairs(blocks))]
     met = suspects.select("line", "fingerprint", "words", F.explode(F.array(*keys)).alias("key"))
     large = met.groupBy("key").count().where(F.col("count") > bucket_lines)
-    parts = F.coalesce(F.ceil(F.col("count") / bucket_lines), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64("line"), parts).cast("int")
+    deals = F.coalesce(F.ceil(F.col("count") / bucket_lines), F.lit(1)).cast("int")
+    own = F.pmod(F.xxhash64("line"), deals).cast("int")
     dealt = (
         met.join(F.broadcast(large), "key", "left")  # at most one key in bucket_lines rows
         .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), deals - 1)))
         .select("key.n", "key.bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "fingerprint", "words")
     )
 
+    parts = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    masks = np.array([parts[i] | parts[j] for i, j in _pairs(blocks)], np.uint64)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, groups in whole_groups(batches, 4):
             names = rows.column("line").to_numpy()
             prints = rows.column("fingerprint").to_numpy().view(np.uint64)
-            links = [link for a, b in groups for link in _links(a, b, prints, rows.column("words"), similarity, max_bits)]
+            kinds = rows.column("n").to_numpy()
+            links = [link for a, b in groups for link in _links(a, b, prints, rows.column("words"), masks[: kinds[a]], similarity, max_bits)]
             pairs = np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(names[pairs[:, 0]]), pa.array(names[pairs[:, 1]])], ["a", "b"])
 
@@ -122,8 +148,13 @@ def _similar_lines(lines: DataFrame, similarity: float, max_bits: int, blocks: i
     return dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long")
 
 
-def _links(start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, similarity: float, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Pairs of similar rows from ``start`` to ``end``, enough to connect all that are similar."""
+def _links(
+    start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, earlier: np.ndarray, similarity: float, max_bits: int
+) -> Iterator[tuple[int, int]]:
+    """Pairs of similar rows from ``start`` to ``end``, enough to connect all that are similar.
+
+    Rows that agree on one of the ``earlier`` masks have met in another bucket, and are left to it.
+    """
     known: dict[int, list[int]] = {}
 
     def line(at: int) -> list[int]:
@@ -137,7 +168,11 @@ def _links(start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, sim
         while todo and len(left):
             one = todo.pop()
             joined = np.zeros(len(left), bool)
-            for at in np.flatnonzero(np.bitwise_count(prints[left] ^ prints[one]) <= max_bits).tolist():
+            differ = prints[left] ^ prints[one]
+            new = np.bitwise_count(differ) <= max_bits
+            for mask in earlier:
+                new &= differ & mask != 0
+            for at in np.flatnonzero(new).tolist():
                 a, b = line(one), line(int(left[at]))
                 joined[at] = closest(a, b, whole=True)[0] <= (1 - similarity) * max(len(a), len(b)) + 1e-9
             yield from ((int(x), one) for x in left[joined])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, simhash_dedup, token_planes, tokens
+from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, shared_passages, simhash_dedup, site_style, token_planes, tokens
 from carelake.runtime import scratch_folder
 
 
@@ -47,6 +47,16 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each long passage of a document that another document holds too."""
+    return shared_passages.shared_passages(_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return site_style.main_texts(_table(spark, sf_dir, "pages"))
+
+
 def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how alike they are."""
     return phrase_fingerprints.compare_with_edits(_table(spark, sf_dir, "documents"))
