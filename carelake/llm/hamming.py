@@ -44,8 +44,8 @@ def close_pairs(prints: DataFrame, max_bits: int, blocks: int, entry_limit: int
     """Links (a, b) between distinct ``fingerprint`` values, enough to connect all close ones.
 
     Two values are close if they differ in at most ``max_bits`` bits, fewer than ``blocks``.
-    Not every close pair is returned, but each is joined by a path of returned links, and
-    every path consists of close pairs.
+    The links have the same connected components as all close pairs. Within one entry of the
+    index, linked values point to the first of them, which may be further from some.
     """
     ship_package(prints.sparkSession)
     cuts = [64 * i // blocks for i in range(blocks + 1)]

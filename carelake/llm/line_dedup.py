@@ -132,15 +132,11 @@ def _similar_lines(lines: DataFrame, similarity: float, max_bits: int, blocks: i
         .select("key.n", "key.bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "fingerprint", "words")
     )
 
-    parts = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    masks = np.array([parts[i] | parts[j] for i, j in _pairs(blocks)], np.uint64)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, groups in whole_groups(batches, 4):
             names = rows.column("line").to_numpy()
             prints = rows.column("fingerprint").to_numpy().view(np.uint64)
-            kinds = rows.column("n").to_numpy()
-            links = [link for a, b in groups for link in _links(a, b, prints, rows.column("words"), masks[: kinds[a]], similarity, max_bits)]
+            links = [link for a, b in groups for link in _links(a, b, prints, rows.column("words"), similarity, max_bits)]
             pairs = np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(names[pairs[:, 0]]), pa.array(names[pairs[:, 1]])], ["a", "b"])
 
@@ -148,33 +144,29 @@ def _similar_lines(lines: DataFrame, similarity: float, max_bits: int, blocks: i
     return dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long")
 
 
-def _links(
-    start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, earlier: np.ndarray, similarity: float, max_bits: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of similar rows from ``start`` to ``end``, enough to connect all that are similar.
-
-    Rows that agree on one of the ``earlier`` masks have met in another bucket, and are left to it.
-    """
-    known: dict[int, list[int]] = {}
+def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether the edit distance of two lines allows this similarity; equal ends are cut off first."""
+    size, budget = min(len(a), len(b)), (1 - similarity) * max(len(a), len(b)) + 1e-9
+    other = np.flatnonzero(a[:size] != b[:size])
+    if len(other) + abs(len(a) - len(b)) <= budget:
+        return True
+    start = int(other[0]) if len(other) else size
+    other = np.flatnonzero(a[::-1][: size - start] != b[::-1][: size - start])
+    end = int(other[0]) if len(other) else size - start
+    return closest(a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist(), whole=True)[0] <= budget
 
-    def line(at: int) -> list[int]:
-        if at not in known:
-            known[at] = np.frombuffer(words[at].as_py(), "<u2").tolist()
-        return known[at]
 
+def _links(start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, similarity: float, max_bits: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar rows from ``start`` to ``end``, enough to connect all that are similar."""
+    lines = [np.frombuffer(w, "<u2") for w in words.slice(start, end - start).to_pylist()]
     left = np.arange(start, end)
     while len(left) > 1:
         todo, left = [int(left[0])], left[1:]
         while todo and len(left):
             one = todo.pop()
             joined = np.zeros(len(left), bool)
-            differ = prints[left] ^ prints[one]
-            new = np.bitwise_count(differ) <= max_bits
-            for mask in earlier:
-                new &= differ & mask != 0
-            for at in np.flatnonzero(new).tolist():
-                a, b = line(one), line(int(left[at]))
-                joined[at] = closest(a, b, whole=True)[0] <= (1 - similarity) * max(len(a), len(b)) + 1e-9
+            for at in np.flatnonzero(np.bitwise_count(prints[left] ^ prints[one]) <= max_bits).tolist():
+                joined[at] = _alike(lines[one - start], lines[int(left[at]) - start], similarity)
             yield from ((int(x), one) for x in left[joined])
             todo.extend(left[joined].tolist())
             left = left[~joined]
