@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -22,12 +23,13 @@ def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str, known_words: int = KNOWN_WORDS) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids' bytes, equal to encoding each whole text.
 
     A tokenizer that drops white space encodes every word on its own, so each distinct word
-    is encoded once and remembered (at most ``known_words`` and one batch's words). Any
-    other tokenizer gets the whole texts.
+    is encoded once and remembered (at most ``known_words`` and one batch's words), also for
+    later tasks of the same worker. Any other tokenizer gets the whole texts.
     """
     from tokenizers import Tokenizer
 
