@@ -20,9 +20,6 @@ _SALT = "_fk_salt"
 _SLICES = "_fk_slices"
 _ROWS = "_fk_rows"
 
-# A key needs at least this many rows before it is worth spreading.
-MIN_HOT_ROWS = 10_000
-
 
 def _target_partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -34,7 +31,6 @@ def hot_keys(
     child: DataFrame,
     key: str,
     partitions: int | None = None,
-    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Keys of ``child`` holding more rows than one average partition, with a slice count.
 
@@ -46,7 +42,7 @@ def hot_keys(
     counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(_ROWS))
     total = counts.agg(F.sum(_ROWS)).scalar()
     share = total / F.lit(p)
-    return counts.where((F.col(_ROWS) >= F.lit(min_rows)) & (F.col(_ROWS) > share)).select(
+    return counts.where(F.col(_ROWS) > share).select(
         F.col(key),
         F.least(F.lit(p), F.ceil(F.col(_ROWS) / share)).cast("int").alias(_SLICES),
     )
@@ -64,7 +60,6 @@ def _salted_join(
     key: str,
     how: str,
     partitions: int | None,
-    min_rows: int,
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
@@ -74,7 +69,7 @@ def _salted_join(
     partition), so building the join triggers no job; it is cached, so the key count runs
     once for both sides.
     """
-    hot_frame = hot if hot is not None else hot_keys(child, key, partitions, min_rows)
+    hot_frame = hot if hot is not None else hot_keys(child, key, partitions)
     hot_local = F.broadcast(hot_frame.cache())
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns)])
     salted_child = child.join(hot_local, key, "left").withColumn(
@@ -108,7 +103,6 @@ def fk_matched(
     *,
     skew_aware: bool = True,
     partitions: int | None = None,
-    min_hot_rows: int = MIN_HOT_ROWS,
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
@@ -122,7 +116,7 @@ def fk_matched(
     keys = _parent_keys(parent, key, parent_key)
     if not skew_aware:
         return _plain_join(child, keys, key, "left_semi")
-    return _salted_join(child, keys, key, "left_semi", partitions, min_hot_rows, hot, salt_by)
+    return _salted_join(child, keys, key, "left_semi", partitions, hot, salt_by)
 
 
 def fk_orphans(
@@ -133,7 +127,6 @@ def fk_orphans(
     *,
     skew_aware: bool = True,
     partitions: int | None = None,
-    min_hot_rows: int = MIN_HOT_ROWS,
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
@@ -148,7 +141,7 @@ def fk_orphans(
     if not skew_aware:
         unmatched = _plain_join(present, keys, key, "left_anti")
     else:
-        unmatched = _salted_join(present, keys, key, "left_anti", partitions, min_hot_rows, hot, salt_by)
+        unmatched = _salted_join(present, keys, key, "left_anti", partitions, hot, salt_by)
     return missing.unionByName(unmatched)
 
 
@@ -160,7 +153,6 @@ def lookup(
     *,
     skew_aware: bool = True,
     partitions: int | None = None,
-    min_hot_rows: int = MIN_HOT_ROWS,
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
@@ -172,7 +164,7 @@ def lookup(
     attrs = parent.select(F.col(key), *[F.col(c) for c in columns]).where(F.col(key).isNotNull())
     if not skew_aware:
         return _plain_join(child, attrs, key, "inner")
-    return _salted_join(child, attrs, key, "inner", partitions, min_hot_rows, hot, salt_by)
+    return _salted_join(child, attrs, key, "inner", partitions, hot, salt_by)
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ fail the pipeline.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from carelake.plans.datagen import generate_raw_files as _generate_raw_files
 from carelake.runtime import scratch_folder
 from carelake.sources import feeds
 from carelake.sources.feeds import ingest_feed, ingest_row_counts as _row_counts, read_feed, stamp_lineage
-from carelake.sources.profiles import resolve_profile
+from carelake.sources.profiles import PROFILES, profile_locations, resolve_profile
 from carelake.sources.sinks import read_layer, read_table, stored_row_counts, write_layer, write_table
 
 # Run time stamped into lineage by the catalog's ingest queries, fixed so results repeat.
@@ -101,24 +102,28 @@ def ingest_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def storage_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resolve the local profile for feeds in ``source_dir`` and read each feed through it."""
-    root = scratch_folder(spark, "profiles")
-    config = {f"local_raw_{e}": feed_path(source_dir, e) for e in ENTITY_NAMES}
-    config["local_output_path"] = root
-    profile = resolve_profile(config, "local")
-    parts = [
-        read_feed(spark, profile.raw[e], ENTITIES[e].feed_schema, profile.raw_format[e])
+    """Every feed and layer location of the three profiles, with the rows of the local feeds.
+
+    The local profile reads ``source_dir``; the other two stand for the usual places of a
+    container's data volume and an object store's bucket. ``rows`` is NULL where nothing is read.
+    """
+    roots = {"local": scratch_folder(spark, "profiles"), "container": "/data/carelake", "s3": "s3a://carelake"}
+    config = {f"{name}_output_path": root for name, root in roots.items()}
+    for entity in ENTITY_NAMES:
+        config |= {f"{name}_raw_{entity}": f"{root}/raw/{entity}.csv" for name, root in roots.items()}
+        config[f"local_raw_{entity}"] = feed_path(source_dir, entity)
+    layers = {"bronze": list(pipeline.BRONZE_TABLES.values()), "silver": list(pipeline.SILVER_TABLES.values())}
+    layers["gold"] = [*pipeline.GOLD_TABLES, *pipeline.KPI_TABLES]
+    places = [row for name in PROFILES for row in profile_locations(resolve_profile(config, name), layers)]
+    located = spark.createDataFrame(places, "profile string, kind string, dataset string, location string")
+    local = resolve_profile(config, "local")
+    counts = [
+        read_feed(spark, local.raw[e], ENTITIES[e].feed_schema, local.raw_format[e])
         .groupBy().agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            F.lit(profile.name).alias("profile"),
-            F.lit(e).alias("dataset"),
-            F.lit(profile.raw[e]).alias("location"),
-            F.lit(profile.raw_format[e]).alias("format"),
-            F.col("rows"),
-        )
+        .select(F.lit(local.raw[e]).alias("location"), "rows")
         for e in ENTITY_NAMES
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return located.join(reduce(DataFrame.unionByName, counts), "location", "left").select(*located.columns, "rows")
 
 
 def write_table_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,9 +448,9 @@ def contact_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As many synthetic patients as the patients feed delivers, shaped like it."""
+    """A thousand synthetic patients, shaped like the patients feed."""
     feed = raw_feed(spark, source_dir, "patients")
-    return generate.generate_patients(spark, feed.count(), SEED, AS_OF, like=feed.schema)
+    return generate.generate_patients(spark, 1000, SEED, AS_OF, like=feed.schema)
 
 
 def generate_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -459,11 +464,10 @@ def generate_treatments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Synthetic CSV feeds as large as the given feeds, with their column names and order."""
+    """Synthetic CSV feeds with the column names and order of the given feeds."""
     feeds = {n: raw_feed(spark, source_dir, n) for n in ENTITY_NAMES}
-    sizes = {r["dataset"]: int(r["rows"]) for r in _row_counts(feeds).collect()}
     out = scratch_folder(spark, "generate_raw_files")
     return _generate_raw_files(
-        spark, out, sizes["patients"], sizes["encounters"], sizes["treatments"], SEED, AS_OF,
+        spark, out, 1000, 5000, 2000, SEED, AS_OF,
         like={n: df.schema for n, df in feeds.items()},
     )

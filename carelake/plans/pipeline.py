@@ -22,7 +22,6 @@ semi joins, which would be no-ops.
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -55,7 +54,7 @@ from carelake.operators.quality import (
 )
 from carelake.operators.joins import fk_matched
 from carelake.sources.feeds import ingest_feed, ingest_row_counts, log_loaded_rows
-from carelake.sources.profiles import StorageProfile, load_config, resolve_profile
+from carelake.sources.profiles import ConfigError, StorageProfile, load_config, resolve_profile
 from carelake.sources.sinks import read_layer, stored_row_counts, write_layer, write_table
 
 log = logging.getLogger(__name__)
@@ -120,6 +119,11 @@ class RunSettings:
     skew_aware: bool = True
     partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        # Later stages rely on stored keys being unique, which a second appended copy would break.
+        if self.profile.write_mode != "overwrite":
+            raise ConfigError(f"layered runs replace their tables; write mode {self.profile.write_mode!r} is not allowed")
+
     @property
     def run_id(self) -> str:
         return self.run_ts.isoformat()
@@ -178,23 +182,32 @@ def _read(spark: SparkSession, settings: RunSettings, layer: str, names) -> dict
     return read_layer(spark, p.output_root, layer, list(names), p.output_format)
 
 
+_MARKER_SCHEMA = "stage string, run_id string, completed_at string"
+
+
+def _write_marker(spark: SparkSession, settings: RunSettings, stage: str, run_id: str | None) -> None:
+    row = (stage, run_id, datetime.now(timezone.utc).isoformat())
+    marker = spark.createDataFrame([row], _MARKER_SCHEMA)
+    write_table(marker.coalesce(1), f"{settings.profile.output_root}/_stages/{stage}", "json", "overwrite")
+
+
 def _mark_done(spark: SparkSession, settings: RunSettings, stage: str) -> None:
     """Record that ``stage`` finished for this run id (read by ``stage_done`` on resume)."""
-    marker = spark.createDataFrame(
-        [(stage, settings.run_id, datetime.now(timezone.utc).isoformat())],
-        "stage string, run_id string, completed_at string",
-    )
-    write_table(marker.coalesce(1), f"{settings.profile.output_root}/_stages/{stage}", "json", "overwrite")
+    _write_marker(spark, settings, stage, settings.run_id)
+
+
+def _reopen_from(spark: SparkSession, settings: RunSettings, stage: str) -> None:
+    """Void the markers of ``stage`` and all later ones, whose tables are about to be out of date."""
+    for name in STAGES[STAGES.index(stage):]:
+        if stage_done(spark, settings, name):
+            _write_marker(spark, settings, name, None)
 
 
 def stage_done(spark: SparkSession, settings: RunSettings, stage: str) -> bool:
     """Whether ``stage`` completed for this run (same run id)."""
     path = f"{settings.profile.output_root}/_stages/{stage}"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.isdir(local):
-        return False
     try:
-        row = spark.read.json(path).first()
+        row = spark.read.schema(_MARKER_SCHEMA).json(path).first()
     except AnalysisException:
         return False
     return row is not None and row["run_id"] == settings.run_id
@@ -210,6 +223,7 @@ def run_stage_extract(spark: SparkSession, settings: RunSettings) -> DataFrame:
 
 def run_stage_bronze(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """Type the feeds, run the nine table checks, and store bronze only when all pass."""
+    _reopen_from(spark, settings, "bronze")
     observations = {n: Observation(f"loaded_{n}") for n in ENTITY_NAMES}
     typed = typed_feeds(extract(spark, settings, observations))
     counts = collect_report(table_report(typed))
@@ -226,6 +240,7 @@ def run_stage_bronze(spark: SparkSession, settings: RunSettings, *, mark: bool =
 
 def run_stage_silver(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """From stored bronze: two foreign-key gates, then store the silver layer."""
+    _reopen_from(spark, settings, "silver")
     bronze = _read(spark, settings, BRONZE, BRONZE_TABLES.values())
     patients = bronze[BRONZE_TABLES["patients"]]
     encounters = bronze[BRONZE_TABLES["encounters"]]
@@ -317,6 +332,7 @@ def analytics_tables(
 
 def run_stage_gold(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """From stored silver: write the star schema; return rows stored per gold table."""
+    _reopen_from(spark, settings, "gold")
     silver = _read(spark, settings, SILVER, SILVER_TABLES.values())
     tables = gold_tables(
         silver[SILVER_TABLES["patients"]],
@@ -334,6 +350,7 @@ def run_stage_gold(spark: SparkSession, settings: RunSettings, *, mark: bool = T
 
 def run_stage_kpis(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
     """From the stored gold facts: write the four KPI tables; return rows stored per table."""
+    _reopen_from(spark, settings, "kpis")
     gold = _read(spark, settings, GOLD, ["gold_fact_encounters", "gold_fact_treatments"])
     _write(spark, settings, GOLD, kpi_tables(gold["gold_fact_encounters"], gold["gold_fact_treatments"]))
     if mark:
@@ -401,14 +418,18 @@ def run_one_shot(
     """
     s = settings or settings_from_config(config_path, profile, run_ts, spark)
     # A one-shot run always starts from the raw feeds, so it keeps no stage markers.
-    bronze_report = run_stage_bronze(spark, s, mark=False)
-    silver_report = run_stage_silver(spark, s, mark=False)
-    written = (BRONZE, SILVER)
-    try:
-        run_stage_gold(spark, s, mark=False)
-        run_stage_kpis(spark, s, mark=False)
-    except Exception as exc:
-        raise PipelineError(f"gold stage failed: {exc}; layers written: {', '.join(written)}", written, exc) from exc
+    written: tuple[str, ...] = ()
+    reports = []
+    for layer, stage in ((BRONZE, run_stage_bronze), (SILVER, run_stage_silver), (GOLD, run_stage_gold), ("kpis", run_stage_kpis)):
+        try:
+            reports.append(stage(spark, s, mark=False))
+        except PipelineError:
+            raise
+        except Exception as exc:
+            message = f"{layer} stage failed: {exc}; layers written: {', '.join(written) or 'none'}"
+            raise PipelineError(message, written, exc) from exc
+        written += (layer,)
+    bronze_report, silver_report = reports[:2]
     counts = collect_report(bronze_report.unionByName(silver_report))
     return _report_frame(spark, counts, TABLE_CHECK_ORDER + FOREIGN_KEY_ORDER)
 

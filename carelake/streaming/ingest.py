@@ -10,7 +10,7 @@ table only see files of committed batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.model import ENCOUNTER, SOURCE_SYSTEM, Entity
@@ -92,6 +92,18 @@ BRONZE_ENCOUNTER_SCHEMA = (
 )
 
 
+def _as_utc(wall_clock: Column) -> Column:
+    """The instant at which UTC clocks show this time, so that no session zone shifts its hour."""
+    parts = [f(wall_clock) for f in (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)]
+    return F.when(wall_clock.isNotNull(), F.make_timestamp_ltz(*parts, F.lit("UTC")))
+
+
+def _wall_clock(instant: Column) -> Column:
+    """What UTC clocks show at ``instant``, as a time without a zone."""
+    seconds = F.unix_seconds(instant).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def stream_unit_hourly(
     spark: SparkSession,
     bronze_path: str,
@@ -115,7 +127,7 @@ def stream_unit_hourly(
     events = (
         spark.readStream.schema(BRONZE_ENCOUNTER_SCHEMA)
         .parquet(bronze_path)
-        .select("hospital_unit", strict_timestamp("encounter_timestamp").cast("timestamp").alias("event_time"))
+        .select("hospital_unit", _as_utc(strict_timestamp("encounter_timestamp")).alias("event_time"))
         .where(F.col("event_time").isNotNull())
     )
     hourly = (
@@ -123,8 +135,8 @@ def stream_unit_hourly(
         .groupBy(F.window("event_time", "1 hour"), "hospital_unit")
         .agg(F.count(F.lit(1)).alias("encounters"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            _wall_clock(F.col("window.start")).alias("hour_start"),
+            _wall_clock(F.col("window.end")).alias("hour_end"),
             "hospital_unit",
             "encounters",
         )

@@ -6,6 +6,7 @@ The rows added or changed below are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import json
 import os
 
 import pytest
@@ -123,3 +124,39 @@ def test_broken_rules_raise_value_errors(spark, tmp_root):
     config = write_feeds(tmp_root, {"patients": add_line(PATIENTS_CSV, PATIENTS_CSV.splitlines()[1])})
     with pytest.raises(ValueError):
         pipeline.run_one_shot(spark, config, run_ts=RUN_TS)
+
+
+def test_append_mode_fails_before_anything_is_written(spark, tmp_root):
+    config = write_feeds(tmp_root)
+    with open(config) as file:
+        settings = json.load(file) | {"local_write_mode": "append"}
+    with open(config, "w") as file:
+        json.dump(settings, file)
+    with pytest.raises(ConfigError):
+        pipeline.run_one_shot(spark, config, run_ts=RUN_TS)
+    assert not os.path.exists(f"{tmp_root}/out")
+
+
+def test_resume_rebuilds_what_follows_a_rerun_stage(spark, tmp_root):
+    settings = pipeline.settings_from_config(write_feeds(tmp_root), run_ts=RUN_TS)
+    pipeline.run_staged(spark, settings)
+    assert set(pipeline.run_staged(spark, settings)) == {"extract"}
+    lines = TREATMENTS_CSV.splitlines()
+    write_feeds(tmp_root, {"treatments": "\n".join(lines[:-1]) + "\n"})
+    pipeline.run_stage_bronze(spark, settings)
+    assert set(pipeline.run_staged(spark, settings)) == {"extract", "silver", "gold", "kpis"}
+    assert spark.read.parquet(f"{tmp_root}/out/gold/gold_fact_treatments").count() == len(lines) - 2
+
+
+@pytest.mark.parametrize(
+    ("stage", "written"),
+    [("bronze", ()), ("silver", ("bronze",)), ("gold", ("bronze", "silver")), ("kpis", ("bronze", "silver", "gold"))],
+)
+def test_errors_name_the_layers_stored(spark, tmp_root, monkeypatch, stage, written):
+    def fail(*_, **__):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(pipeline, f"run_stage_{stage}", fail)
+    with pytest.raises(pipeline.PipelineError) as info:
+        pipeline.run_one_shot(spark, write_feeds(tmp_root), run_ts=RUN_TS)
+    assert info.value.layers_written == written

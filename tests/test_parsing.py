@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from carelake.functions.parsing import strict_date, strict_timestamp
 
 
@@ -95,3 +97,8 @@ def test_strict_parsing_agrees_with_python_calendar(spark):
             assert r.t == _expected_timestamp(r.s), r.s
 
     check()
+
+
+def test_a_trailing_line_break_is_not_a_time(spark):
+    row = spark.range(1).select(strict_date(F.lit("2025-01-02\n")), strict_timestamp(F.lit("2025-01-02 03:04:05\n"))).first()
+    assert tuple(row) == (None, None)

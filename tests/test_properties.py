@@ -30,9 +30,9 @@ def test_salted_joins_equal_plain_joins(feeds, how):
     # 64 target partitions make the hot encounter (a tenth of all treatments) and the
     # hot patient several partitions' worth of rows, so their keys are salted.
     child, parent = feeds["treatments"], feeds["encounters"].dropDuplicates(["encounter_id"])
-    hot = joins.hot_keys(child, "encounter_id", partitions=64, min_rows=10).collect()
+    hot = joins.hot_keys(child, "encounter_id", partitions=64).collect()
     assert any(r["_fk_slices"] > 1 for r in hot)
-    kwargs = dict(partitions=64, min_hot_rows=10)
+    kwargs = dict(partitions=64)
     if how == "matched":
         salted = joins.fk_matched(child, parent, "encounter_id", **kwargs)
         plain = joins.fk_matched(child, parent, "encounter_id", skew_aware=False)
@@ -49,7 +49,7 @@ def test_salted_joins_equal_plain_joins(feeds, how):
 
 def test_hot_keys_are_bounded_by_partitions(feeds):
     for p in (2, 8, 64):
-        hot = joins.hot_keys(feeds["treatments"], "encounter_id", partitions=p, min_rows=1).collect()
+        hot = joins.hot_keys(feeds["treatments"], "encounter_id", partitions=p).collect()
         assert len(hot) <= p
         assert all(1 <= r["_fk_slices"] <= p for r in hot)
 
@@ -193,7 +193,7 @@ def test_salted_joins_equal_plain_joins_on_random_skew(spark):
         rows = rows + [(i + 10**7, "h") for i in range(len(rows))]
         child = spark.createDataFrame(rows, "id bigint, k string")
         parent = spark.createDataFrame([(p, f"attr-{p}") for p in dict.fromkeys(parents)], "k string, attr string")
-        opts = dict(partitions=partitions, min_hot_rows=1, salt_by=["id"])
+        opts = dict(partitions=partitions, salt_by=["id"])
         pairs = [
             (joins.fk_matched(child, parent, "k", **opts), joins.fk_matched(child, parent, "k", skew_aware=False)),
             (joins.fk_orphans(child, parent, "k", **opts), joins.fk_orphans(child, parent, "k", skew_aware=False)),

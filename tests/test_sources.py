@@ -173,12 +173,16 @@ def test_ingest_reports_rows_loaded_without_an_extra_pass(spark, data_dir, caplo
     assert any(f"loaded {n} rows from the patients feed" in m for m in caplog.messages)
 
 
-def test_storage_profile_query_reads_every_feed(spark, data_dir):
+def test_storage_profile_query_locates_feeds_and_layers(spark, data_dir):
     from carelake.plans import catalog
 
     source = f"{data_dir}/sf0.001"
-    rows = {r.dataset: r for r in catalog.storage_profiles(spark, source).collect()}
-    assert set(rows) == {"patients", "encounters", "treatments"}
-    for name, r in rows.items():
-        assert r.profile == "local" and r.format == "parquet" and r.location.endswith(f"{name}.parquet")
-        assert r.rows == spark.read.parquet(f"{source}/{name}.parquet").count()
+    rows = catalog.storage_profiles(spark, source).collect()
+    places = {(r.profile, r.kind, r.dataset): r for r in rows}
+    assert len(places) == len(rows) == 3 * (3 + 3 + 3 + 10)
+    for name in ("patients", "encounters", "treatments"):
+        local = places["local", "feed", name]
+        assert local.location.endswith(f"{name}.parquet")
+        assert local.rows == spark.read.parquet(f"{source}/{name}.parquet").count()
+        assert places["s3", "silver", f"silver_{name}"].location == f"s3a://carelake/silver/silver_{name}"
+        assert places["container", "feed", name].rows is None

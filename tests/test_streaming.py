@@ -77,3 +77,18 @@ def test_hourly_counts_close_hours_behind_the_watermark(spark, tmp_root):
     got = sorted((r.hour_start.hour, r.hospital_unit, r.encounters) for r in final.collect())
     assert got == [(h, "GENERAL", 2 if h == 8 else 1) for h in range(10)]
     assert {r.hour_end - r.hour_start for r in final.collect()} == {datetime.timedelta(hours=1)}
+
+
+def test_hours_do_not_shift_with_daylight_saving(spark):
+    from pyspark.sql import functions as F
+
+    from carelake.streaming.ingest import _as_utc, _wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        time = F.lit("2025-03-09 02:10:00").cast("timestamp_ntz")
+        row = spark.range(1).select(_wall_clock(_as_utc(time)).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == "2025-03-09 02:10:00"
