@@ -167,9 +167,9 @@ def main_texts(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, lea
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds], ["page_id", "url", "branches", "texts"])
 
     found = stored(pages.select("page_id", "url", "html").mapInArrow(extract, "page_id long, url string, branches array<long>, texts array<string>").withColumn("place", F.monotonically_increasing_id()), "page-texts")
-    removed = (
-        found.select("place", F.explode(F.array_distinct("branches")).alias("branch")).join(templates, "branch").groupBy("place").agg(F.collect_set("branch").alias("removed"))
-    )
+    branches = found.select("place", F.explode(F.array_distinct("branches")).alias("branch"))
+    removed = branches.join(templates, "branch").groupBy("place").agg(F.collect_set("branch").alias("removed"))
+    removed = stored(removed, "page-templates")  # if it turns out small, the texts need no shuffle
     kept = F.filter("texts", lambda _, n: ~F.coalesce(F.array_contains("removed", F.get("branches", n)), F.lit(False)))
     return found.join(removed, "place", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("branches_removed")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "branches_removed"
