@@ -49,6 +49,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def train(texts: list[str], languages: list[str]) -> dict:
     """Fit the model on rows in the given order; every fifth one only sets the temperature."""
     names = sorted(set(languages))
+    if not names:
+        return {"names": [], "table": np.zeros((1 << FEATURE_BITS, 0), np.float32)}
     counted = [(np.unique(g, return_counts=True), names.index(x)) for t, x in zip(texts, languages) if len(g := n_grams(t))]
     rows = [(seen, times / times.sum(), y) for (seen, times), y in counted]
     held, used = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
@@ -96,7 +98,7 @@ def fit(labelled: DataFrame, order: Column, rows_per_language: int = ROWS_PER_LA
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     found = sample.repartition(1).mapInArrow(learn, "model binary").collect()
-    return pickle.loads(found[0].model) if found else {"names": [], "table": np.zeros((1 << FEATURE_BITS, 0), np.float32)}
+    return pickle.loads(found[0].model) if found else train([], [])
 
 
 def predict(documents: DataFrame, model: dict) -> DataFrame:
