@@ -7,7 +7,8 @@ are templates, and are removed from every page of the host.
 
 HTML itself declares some importances, which need no statistics: navigation, footers, forms,
 adverts and comments have none, and where a page marks its article, nothing else belongs to
-it. Plain paragraphs are not containers of their own; they share their parent's importance.
+it. A name alone removes no part that holds most of a page's text outside links, such as a
+form around the whole page; the tree decides on those. Plain paragraphs are not containers of their own; they share their parent's importance.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ LEAST_PAGES = 8
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea title iframe svg math object".split())
-UNIMPORTANT = RAW | set("head nav footer aside form button select option dialog menu audio video canvas map".split())
+UNIMPORTANT = set("nav footer aside form button select option dialog menu audio video canvas map".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -47,25 +48,27 @@ _SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 def blocks_of(html: str | None) -> list[tuple[str, str, bool]]:
-    """(path, text, in article) of each block of text whose place has any importance, in page order.
+    """(path, text, important) of each block of text, in page order.
 
     ``path`` names the containers around the block. White space in a block is one space.
     """
-    found: list[tuple[str, str, bool]] = []
+    found: list[tuple[str, str, int, bool]] = []
     held: list[str] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", True, False)]  # tag, path, important, in article
+    stack: list[tuple[str, str, int, bool, bool]] = [("", "", 0, False, False)]  # tag, path, part, in article, in link
+    around, sizes = [0], [0]  # of each part with an unimportant name: the part around it, and its characters outside links
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            found.append((stack[-1][1], text, stack[-1][3]))
+            found.append((stack[-1][1], text, stack[-1][2], stack[-1][3]))
 
     html, at = html or "", 0
     while at < len(html):
         part = _PARTS.search(html, at)
-        if stack[-1][2]:
-            held.append(html[at : part.start() if part else len(html)])
+        held.append(html[at : part.start() if part else len(html)])
+        if not stack[-1][4]:
+            sizes[stack[-1][2]] += len(held[-1].strip())
         if not part:
             break
         at = part.end()
@@ -94,18 +97,26 @@ def blocks_of(html: str | None) -> list[tuple[str, str, bool]]:
                 if tag in _CLOSES_P and stack[depth][0] == "p" or stack[depth][0] in _SAME.get(tag, ()):
                     del stack[depth:]
                     break
-        _, path, important, inside = stack[-1]
+        _, path, place, inside, linked = stack[-1]
         names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(part[3])} if part[3] else {}
         marked = " ".join(names.get(k, "") for k in ("class", "id", "role"))
         article = tag in ("article", "main") or names.get("role", "").lower() == "main"
         page_header = tag == "header" and not inside
-        important &= not (tag in UNIMPORTANT or page_header or "hidden" in names or marked.strip() and ROLES.search(marked))
+        if tag not in ("html", "body") and (tag in UNIMPORTANT or page_header or "hidden" in names or marked.strip() and ROLES.search(marked)):
+            around.append(place)
+            sizes.append(0)
+            place = len(around) - 1
         if tag in CONTAINERS or marked.strip():
             path = f"{path}/{tag}.{marked.strip()}"
-        stack.append((tag, path, bool(important), inside or article and bool(important)))
+        stack.append((tag, path, place, inside or article, linked or tag == "a"))
     close()
-    marked_article = any(inside for *_, inside in found)
-    return [b for b in found if b[2] or not marked_article]
+    for place in range(len(around) - 1, 0, -1):
+        sizes[around[place]] += sizes[place]
+    important = [True]
+    for place in range(1, len(around)):
+        important.append(important[around[place]] and 2 * sizes[place] > sizes[0])
+    marked_article = any(inside and important[place] for _, _, place, inside in found)
+    return [(path, text, important[place] and (inside or not marked_article)) for path, text, place, inside in found]
 
 
 def host_of(url: str | None) -> str:
@@ -157,7 +168,9 @@ def main_texts(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, lea
             rows = []
             for page_id, url, html in zip(*(c.to_pylist() for c in batch.columns)):
                 host, runs = host_of(url), []
-                for path, text, _ in blocks_of(html):
+                for path, text, important in blocks_of(html):
+                    if not important:
+                        continue
                     if runs and runs[-1][0] == path:
                         runs[-1][1].append(text)
                     else:
