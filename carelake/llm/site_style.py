@@ -132,8 +132,9 @@ def _hash(*parts: str) -> int:
 def style_trees(pages: DataFrame) -> DataFrame:
     """(branch, pages, importance) of every node in the tree of its host.
 
-    ``branch`` is a hash of host and path. Importance is 1 less the mean entropy of the node's
-    texts over the pages that have it: 1 if no two pages share a text there, 0 if all do.
+    ``branch`` is a hash of host and path. Importance is 1 less the share of
+    agreement between the pages that have the node: 1 if no two share a text there, 0 if all
+    do. Each text counts by its pages, so a few odd pages hardly change a template's.
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +147,11 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
     counts = pages.select("url", "html").mapInArrow(texts, "branch long, text long").groupBy("branch", "text").agg(F.count("*").alias("n"))
     node = counts.groupBy("branch").agg(
-        F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("pages"), F.avg(F.when(F.col("text").isNotNull(), F.log("n"))).alias("shared")
+        F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("pages"),
+        F.sum(F.when(F.col("text").isNotNull(), F.col("n") * F.log("n"))).alias("agreed"),
+        F.sum(F.when(F.col("text").isNotNull(), F.col("n"))).alias("texts"),
     )
-    return node.select("branch", "pages", F.when(F.col("pages") > 1, 1 - F.col("shared") / F.log("pages")).otherwise(1.0).alias("importance"))
+    return node.select("branch", "pages", F.when(F.col("pages") > 1, 1 - F.col("agreed") / F.col("texts") / F.log("pages")).otherwise(1.0).alias("importance"))
 
 
 def main_texts(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, least_pages: int = LEAST_PAGES) -> DataFrame:
