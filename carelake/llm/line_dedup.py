@@ -1,8 +1,10 @@
 """Remove lines that a corpus repeats, exactly or with small edits.
 
-Lines are normalised to their words. Each distinct line gets a SimHash of its words; lines
-whose hashes differ in a few bits meet on pigeonhole blocks, and the edit similarity of
-their words decides. Of each group that such links connect, the first occurrence in
+Lines are normalised to their words, and equal ones are repeats whatever their length. Two
+lines are similar if the edit distance of their words allows it. An edit breaks two pairs of
+neighbouring words at most, so similar lines share many pairs. If each line's pairs are
+ranked by how rare their words are, two similar lines share one of their first few, and meet
+there; none is missed. Of each group that such links connect, the first occurrence in
 document order stays.
 
 Words are compared by 16-bit hashes, which keeps the compared lines small.
@@ -20,18 +22,15 @@ from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
 from carelake.llm.edits import closest
-from carelake.llm.hamming import close_pairs
 from carelake.llm.runs import whole_groups
 from carelake.llm.storage import ship_package, stored
 
 SIMILARITY = 0.8
-MAX_BITS = 3
-LEAST_WORDS = 5
 BUCKET_LINES = 20_000
 _ODD = 0x9E3779B97F4A7C15
 _PUNCTUATION = string.punctuation.encode()
-#: For each byte, its eight bits as eight one-byte counters in one integer.
-_BIT_COUNTS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+#: Up to so many lines that meet at one pair are compared two by two, more of them as a group.
+_FEW = 16
 
 
 class LineHasher:
@@ -71,77 +70,183 @@ class LineHasher:
         return text[kept], number[kept], self.runs(words, first, last), first, last, words
 
 
-def simhashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """For each run of word hashes, the majority of each of their 64 bits."""
-    parts = np.unique(np.concatenate([first, last[last < len(words)], np.arange(0, len(words), 255)]))  # a byte counts to 255
-    ones = np.add.reduceat(_BIT_COUNTS[words.view(np.uint8).reshape(-1, 8)], parts, axis=0).view(np.uint8)
-    sums = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(ones, axis=0, dtype=np.int64)])
-    ones = sums[np.searchsorted(parts, last)] - sums[np.searchsorted(parts, first)]
-    return np.packbits(2 * ones > (last - first)[:, None], axis=1, bitorder="little").view("<i8").reshape(-1)
+def edits_allowed(words: np.ndarray, similarity: float) -> np.ndarray:
+    """How many edits leave two lines similar, of which the longer has so many words."""
+    return np.floor((1 - similarity) * words + 1e-9).astype(np.int64)
 
 
-def line_table(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, line_no, line, fingerprint, words) of every line of ``least_words`` or more.
+def pairs_needed(longest: int, similarity: float) -> tuple[int, np.ndarray]:
+    """(width, needed): for lines of up to ``longest`` words, how many of the rarest runs of ``width`` words to look up.
+
+    Runs are pairs, or single words where the similarity is so low that edits could break
+    all pairs. Lines too short for any edit need none.
+    """
+    sizes = np.arange(int(longest / similarity) + 12)
+    edits = edits_allowed(sizes, similarity)
+    for width in (2, 1):
+        shared = np.where(edits > 0, sizes - width + 1 - width * edits, len(sizes))
+        if shared.min() > 0:
+            break
+    least = np.minimum.accumulate(shared[::-1])[::-1]  # with any partner that is as long or longer
+    shortest = int((sizes - edits)[edits > 0].min(initial=len(sizes)))
+    return width, np.where(sizes < shortest, 0, sizes - width + 1 - least + 1)[: longest + 1]
+
+
+def rare_pairs(words: np.ndarray, sizes: np.ndarray, levels: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """(line, pair) of the rarest pairs in each of the lines that ``words`` holds end to end."""
+    width, needed = pairs_needed(int(sizes.max(initial=0)), similarity)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    pair = levels[words] << 32 | words.astype(np.int64)
+    if width == 2:
+        whole = line[1:] == line[:-1]
+        line, pair = line[1:][whole], ((levels[words[1:]] + levels[words[:-1]]) << 32 | words[:-1].astype(np.int64) << 16 | words[1:])[whole]
+    order = np.lexsort((pair, line))
+    line, pair = line[order], pair[order]
+    counts = np.bincount(line, minlength=len(sizes))
+    rank = np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts)
+    new = np.concatenate([[True], (line[1:] != line[:-1]) | (pair[1:] != pair[:-1])])[: len(line)]
+    kept = (rank < needed[sizes[line]]) & new
+    return line[kept], pair[kept]
+
+
+def outlines(words: np.ndarray, sizes: np.ndarray, parts: int = 16) -> np.ndarray:
+    """For each line, 64 * ``parts`` bits of which an edit changes two at most: is a kind of word there an odd number of times?"""
+    ends, found = np.cumsum(sizes), np.zeros((len(sizes), parts), np.uint64)
+    bits = np.uint64(1) << (words & 63).astype(np.uint64)
+    for part in range(parts):
+        sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where((words >> 6) % parts == part, bits, np.uint64(0)))])
+        found[:, part] = sums[ends] ^ sums[ends - sizes]
+    return found
+
+
+def _lines_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a column of lines, and each line's number of them."""
+    codes = column.to_pylist()
+    return np.frombuffer(b"".join(codes), "<u2"), np.fromiter(map(len, codes), np.int64, len(codes)) // 2
+
+
+def _may_match(outline: np.ndarray, sizes: np.ndarray, a: np.ndarray | int, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines could be similar by their lengths and outlines; never false for similar ones."""
+    edits = edits_allowed(np.maximum(sizes[a], sizes[b]), similarity)
+    return (np.abs(sizes[a] - sizes[b]) <= edits) & (np.bitwise_count(outline[a] ^ outline[b]).sum(axis=-1, dtype=np.int64) <= 2 * edits)
+
+
+def line_table(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, words) of every line that has a word.
 
     ``line`` is a hash of the normalised line, ``words`` its words' 16-bit hashes.
     """
     ship_package(documents.sparkSession)
-    columns = ["doc_id", "line_no", "line", "fingerprint", "words"]
+    columns = ["doc_id", "line_no", "line", "words"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = LineHasher()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 ids, texts = batch.slice(start, 256).columns
-                text, number, line, first, last, words = hasher.lines(texts.to_pylist(), least_words)
+                text, number, line, first, last, words = hasher.lines(texts.to_pylist(), 1)
                 if not len(text):
                     continue
                 short = (words >> np.uint64(48)).astype("<u2").tobytes()
                 codes = [short[2 * a : 2 * b] for a, b in zip(first.tolist(), last.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(text)), pa.array(number, pa.int32()), pa.array(line.view(np.int64)), pa.array(simhashes(words, first, last)), pa.array(codes, pa.binary())],
+                    [ids.take(pa.array(text)), pa.array(number, pa.int32()), pa.array(line.view(np.int64)), pa.array(codes, pa.binary())],
                     columns,
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(split, "doc_id long, line_no int, line long, fingerprint long, words binary")
+    return documents.select("doc_id", "text").mapInArrow(split, "doc_id long, line_no int, line long, words binary")
+
+
+def _word_levels(lines: DataFrame) -> np.ndarray:
+    """How common each word hash is, on a logarithmic scale."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            total += np.bincount(_lines_of(batch.column(0))[0], minlength=1 << 16)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["word", "n"])
+
+    found = lines.select("words").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << 16, np.int64)
+    total[found["word"].to_numpy()] = found["n"].to_numpy()
+    return (64 * np.log2(1 + total)).astype(np.int64)
 
 
-def _similar_lines(lines: DataFrame, similarity: float, max_bits: int, blocks: int, bucket_lines: int) -> DataFrame:
-    """Links (a, b) that connect the different ``lines`` which are similar by both measures.
+def _similar_lines(lines: DataFrame, similarity: float, bucket_lines: int) -> DataFrame:
+    """Links (a, b) that connect all similar ones of the distinct ``lines`` (line, words).
 
-    Only lines with a close fingerprint are compared. A bucket with more than
-    ``bucket_lines`` is dealt into parts, and every two parts are compared in a task of
-    their own, so no task holds more than two parts.
+    Lines meet at their rarest pairs of words. Where few meet, each two that may be similar
+    are compared once, wherever they met; where many do, they are gathered with their words,
+    and those already linked there are not compared again. A pair with more than ``bucket_lines`` is dealt into
+    parts, and every two parts are compared in a task of their own, so no task holds more
+    than two parts.
     """
-    prints = lines.select("fingerprint", "line").distinct().groupBy("fingerprint").agg(F.count("*").alias("n"))
-    close = close_pairs(prints.select("fingerprint"), max_bits, blocks)
-    company = prints.where("n > 1").select("fingerprint").union(close.select("a")).union(close.select("b")).distinct()
-    suspects = stored(lines.join(company, "fingerprint", "left_semi").dropDuplicates(["line"]), "similar-lines")
-
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    block = [F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(cuts, cuts[1:])]
-    keys = [F.struct(F.lit(n).alias("n"), (block[i] * (1 << 16) + block[j]).alias("bits")) for n, (i, j) in enumerate(_pairs(blocks))]
-    met = suspects.select("line", "fingerprint", "words", F.explode(F.array(*keys)).alias("key"))
+    levels = lines.sparkSession.sparkContext.broadcast(_word_levels(lines))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, sizes = _lines_of(batch.column(1))
+            at, pair = rare_pairs(words, sizes, levels.value, similarity)
+            names, outline = batch.column(0).to_numpy(), outlines(words, sizes, 1)[:, 0].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pair, names[at], sizes[at].astype(np.int32), outline[at])], ["key", "line", "size", "outline"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in whole_groups(batches, 1):
+            key, line, sizes, outline = (c.to_numpy() for c in rows.columns)
+            sizes, outline = sizes.astype(np.int64), outline.view(np.uint64)[:, None]
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            counts = np.diff(np.append(starts, len(key)))
+            many = np.repeat(counts > _FEW, counts)
+            left, found = np.flatnonzero(~many), [(np.empty(0, np.int64),) * 2]
+            for step in range(1, _FEW):
+                left = left[left + step < len(key)]
+                left = left[key[left] == key[left + step]]
+                near = left[_may_match(outline, sizes, left, left + step, similarity)]
+                found.append((line[near], line[near + step]))
+            a, b = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["key", "line", "other"])
+            yield pa.RecordBatch.from_arrays([pa.array(key[many]), pa.array(line[many]), pa.nulls(int(many.sum()), pa.int64())], ["key", "line", "other"])
+
+    entries = lines.select("line", "words").mapInArrow(look_up, "key long, line long, size int, outline long")
+    found = stored(entries.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "key long, line long, other long"), "line-pairs")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (words, sizes), (others, other_sizes) = (_lines_of(batch.column(i)) for i in (2, 3))
+            outline, both = np.concatenate([outlines(words, sizes), outlines(others, other_sizes)]), np.concatenate([sizes, other_sizes])
+            near = np.flatnonzero(_may_match(outline, both, np.arange(len(sizes)), np.arange(len(sizes), len(both)), similarity))
+            ends, other_ends = np.cumsum(sizes), np.cumsum(other_sizes)
+            alike = [i for i in near.tolist() if _alike(words[ends[i] - sizes[i] : ends[i]], others[other_ends[i] - other_sizes[i] : other_ends[i]], similarity)]
+            yield batch.select([0, 1]).take(pa.array(alike, pa.int64()))
+
+    pairs = found.where("other IS NOT NULL").select(F.col("line").alias("a"), F.col("other").alias("b")).distinct()
+    named = [lines.select(F.col("line").alias(x), F.col("words").alias(f"{x}_words")) for x in "ab"]
+    links = pairs.join(named[0], "a").join(named[1], "b").select("a", "b", "a_words", "b_words").mapInArrow(verify, "a long, b long")
+
+    met = found.where("key IS NOT NULL").select("key", "line")
     large = met.groupBy("key").count().where(F.col("count") > bucket_lines)
     deals = F.coalesce(F.ceil(F.col("count") / bucket_lines), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("line"), deals).cast("int")
     dealt = (
-        met.join(F.broadcast(large), "key", "left")  # at most one key in bucket_lines rows
+        met.join(lines, "line")
+        .join(F.broadcast(large), "key", "left")  # at most one key in bucket_lines rows
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), deals - 1)))
-        .select("key.n", "key.bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "fingerprint", "words")
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "line", "words")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, groups in whole_groups(batches, 4):
+        for rows, groups in whole_groups(batches, 3):
             names = rows.column("line").to_numpy()
-            prints = rows.column("fingerprint").to_numpy().view(np.uint64)
-            links = [link for a, b in groups for link in _links(a, b, prints, rows.column("words"), similarity, max_bits)]
+            words, sizes = _lines_of(rows.column("words"))
+            outline = outlines(words, sizes)
+            links = [link for a, b in groups for link in _links(a, b, outline, words, sizes, np.cumsum(sizes), similarity)]
             pairs = np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(names[pairs[:, 0]]), pa.array(names[pairs[:, 1]])], ["a", "b"])
 
-    bucket = ["n", "bits", "low", "high"]
-    return dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long")
+    bucket = ["key", "low", "high"]
+    return links.union(dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long"))
 
 
 def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
@@ -156,36 +261,30 @@ def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return closest(a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist(), whole=True)[0] <= budget
 
 
-def _links(start: int, end: int, prints: np.ndarray, words: pa.ChunkedArray, similarity: float, max_bits: int) -> Iterator[tuple[int, int]]:
+def _links(start: int, end: int, outline: np.ndarray, words: np.ndarray, sizes: np.ndarray, ends: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
     """Pairs of similar rows from ``start`` to ``end``, enough to connect all that are similar."""
-    lines = [np.frombuffer(w, "<u2") for w in words.slice(start, end - start).to_pylist()]
+    lines = [words[b - n : b] for b, n in zip(ends[start:end].tolist(), sizes[start:end].tolist())]
     left = np.arange(start, end)
     while len(left) > 1:
         todo, left = [int(left[0])], left[1:]
         while todo and len(left):
             one = todo.pop()
             joined = np.zeros(len(left), bool)
-            for at in np.flatnonzero(np.bitwise_count(prints[left] ^ prints[one]) <= max_bits).tolist():
+            for at in np.flatnonzero(_may_match(outline, sizes, one, left, similarity)).tolist():
                 joined[at] = _alike(lines[one - start], lines[int(left[at]) - start], similarity)
             yield from ((int(x), one) for x in left[joined])
             todo.extend(left[joined].tolist())
             left = left[~joined]
 
 
-def _pairs(blocks: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(blocks) for j in range(i + 1, blocks)]
-
-
 def repeated_lines(
     documents: DataFrame,
     similarity: float = SIMILARITY,
-    max_bits: int = MAX_BITS,
-    least_words: int = LEAST_WORDS,
     bucket_lines: int = BUCKET_LINES,
 ) -> DataFrame:
     """(doc_id, line_no) of every line that repeats an earlier one; line numbers start at 0."""
-    lines = stored(line_table(documents, least_words), "lines")
-    links = _similar_lines(lines.select("line", "fingerprint", "words"), similarity, max_bits, max_bits + 2, bucket_lines)
+    lines = stored(line_table(documents), "lines")
+    links = _similar_lines(stored(lines.select("line", "words").dropDuplicates(["line"]), "distinct-lines"), similarity, bucket_lines)
     groups = connected_components(links).select(F.col("node").alias("line"), F.col("component").alias("group"))
     named = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     named = named.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
@@ -197,7 +296,7 @@ def repeated_lines(
 def drop_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
     """``documents`` without repeated lines in ``text``, and with ``lines_removed``.
 
-    Every document is returned with its other columns. Lines under five words stay, as do
+    Every document is returned with its other columns. Lines without any word stay, as do
     lines that nothing repeats; a text whose lines all occur earlier becomes empty, and a
     NULL text stays NULL. Rows with the same doc_id are treated as one document.
     ``settings`` are those of ``repeated_lines``.
