@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, shared_passages, simhash_dedup, site_style, token_planes, tokens
+from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, shared_passages, simhash_dedup, site_style, token_planes, tokens, vector_codes
 from carelake.runtime import scratch_folder
 
 
@@ -73,3 +73,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its group of near copies."""
     found = simhash_dedup.near_duplicates(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, in hexadecimal, with what the code loses."""
+    codes, codebooks = vector_codes.encode_vectors(_table(spark, sf_dir, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
