@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, shared_passages, simhash_dedup, site_style, token_planes, tokens, vector_codes
+from carelake.llm import decontamination, language, line_dedup, lm_scoring, minhash_dedup, packing, phrase_fingerprints, shared_passages, simhash_dedup, site_style, token_planes, tokens, vector_codes
 from carelake.runtime import scratch_folder
 
 
@@ -81,3 +81,8 @@ def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_codes.with_label_error(codes).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of documents with mostly the same shingles, and which one is kept."""
+    return minhash_dedup.similar_documents(_table(spark, sf_dir, "documents"))
