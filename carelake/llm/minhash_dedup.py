@@ -177,7 +177,8 @@ def _exact_links(documents: DataFrame, groups: DataFrame, sets: DataFrame, words
     slice_of = F.pmod(F.xxhash64("node"), "slices").cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda other: (F.least(other, slice_of) * F.col("slices") + F.greatest(other, slice_of)).cast("long"))
     members = sized.join(slices, "component").select("component", "node", "slices")
-    texts = documents.select(F.col("row_key").alias("node"), "text").join(members, "node").dropDuplicates(["node"])
+    # Joined by sorting at every size: the members grow with the documents.
+    texts = documents.select(F.col("row_key").alias("node"), "text").join(members.hint("merge"), "node").dropDuplicates(["node"])
     dealt = texts.select("component", F.explode(cells).alias("cell"), "node", "text")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
