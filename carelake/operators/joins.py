@@ -72,10 +72,9 @@ def _salted_join(
     hot_frame = hot if hot is not None else hot_keys(child, key, partitions)
     hot_local = F.broadcast(hot_frame.cache())
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns)])
-    salted_child = child.join(hot_local, key, "left").withColumn(
-        _SALT,
-        F.when(F.col(_SLICES).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SLICES))),
-    ).drop(_SLICES)
+    # Rows without a key match nothing, but an anti join keeps them: they are spread over all tasks.
+    slices = F.when(F.col(key).isNull(), F.lit(_target_partitions(child, partitions))).otherwise(F.coalesce(_SLICES, F.lit(1)))
+    salted_child = child.join(hot_local, key, "left").withColumn(_SALT, F.pmod(row_hash, slices).cast("int")).drop(_SLICES)
     salted_parent = parent.join(hot_local, key, "left").withColumn(
         _SALT,
         F.explode(
@@ -132,17 +131,13 @@ def fk_orphans(
 ) -> DataFrame:
     """Child rows whose ``key`` is NULL or names no parent (an anti join).
 
-    Rows with a NULL key are orphans by definition and are passed straight through
-    instead of being shuffled, which would send every one of them to a single task.
+    Rows with a NULL key are orphans by definition. They pass through the same join, spread
+    over its tasks, so the child is read once, and once more to count its keys.
     """
     keys = _parent_keys(parent, key, parent_key)
-    missing = child.where(F.col(key).isNull())
-    present = child.where(F.col(key).isNotNull())
     if not skew_aware:
-        unmatched = _plain_join(present, keys, key, "left_anti")
-    else:
-        unmatched = _salted_join(present, keys, key, "left_anti", partitions, hot, salt_by)
-    return missing.unionByName(unmatched)
+        return _plain_join(child, keys, key, "left_anti")
+    return _salted_join(child, keys, key, "left_anti", partitions, hot, salt_by)
 
 
 def lookup(

@@ -26,7 +26,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +52,7 @@ from carelake.operators.quality import (
     union_reports,
 )
 from carelake.operators.joins import fk_matched
+from carelake.runtime import path_exists
 from carelake.sources.feeds import ingest_feed, ingest_row_counts, log_loaded_rows
 from carelake.sources.profiles import ConfigError, StorageProfile, load_config, resolve_profile
 from carelake.sources.sinks import read_layer, stored_row_counts, write_layer, write_table
@@ -185,10 +185,14 @@ def _read(spark: SparkSession, settings: RunSettings, layer: str, names) -> dict
 _MARKER_SCHEMA = "stage string, run_id string, completed_at string"
 
 
+def _marker_path(settings: RunSettings, stage: str) -> str:
+    return f"{settings.profile.output_root}/_stages/{stage}"
+
+
 def _write_marker(spark: SparkSession, settings: RunSettings, stage: str, run_id: str | None) -> None:
     row = (stage, run_id, datetime.now(timezone.utc).isoformat())
     marker = spark.createDataFrame([row], _MARKER_SCHEMA)
-    write_table(marker.coalesce(1), f"{settings.profile.output_root}/_stages/{stage}", "json", "overwrite")
+    write_table(marker.coalesce(1), _marker_path(settings, stage), "json", "overwrite")
 
 
 def _mark_done(spark: SparkSession, settings: RunSettings, stage: str) -> None:
@@ -196,21 +200,29 @@ def _mark_done(spark: SparkSession, settings: RunSettings, stage: str) -> None:
     _write_marker(spark, settings, stage, settings.run_id)
 
 
+def _stage_owner(spark: SparkSession, settings: RunSettings, stage: str) -> str | None:
+    """The id of the run whose tables ``stage`` last completed, if they are still whole."""
+    path = _marker_path(settings, stage)
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.schema(_MARKER_SCHEMA).json(path).first()
+    return row["run_id"] if row else None
+
+
 def _reopen_from(spark: SparkSession, settings: RunSettings, stage: str) -> None:
-    """Void the markers of ``stage`` and all later ones, whose tables are about to be out of date."""
+    """Void the markers of ``stage`` and all later ones, whose tables are about to be out of date.
+
+    Markers of other runs into the same place are voided too: a run that resumes later must
+    not build on tables that this run has replaced.
+    """
     for name in STAGES[STAGES.index(stage):]:
-        if stage_done(spark, settings, name):
+        if _stage_owner(spark, settings, name) is not None:
             _write_marker(spark, settings, name, None)
 
 
 def stage_done(spark: SparkSession, settings: RunSettings, stage: str) -> bool:
-    """Whether ``stage`` completed for this run (same run id)."""
-    path = f"{settings.profile.output_root}/_stages/{stage}"
-    try:
-        row = spark.read.schema(_MARKER_SCHEMA).json(path).first()
-    except AnalysisException:
-        return False
-    return row is not None and row["run_id"] == settings.run_id
+    """Whether the stored tables of ``stage`` are those of this run (same run id)."""
+    return _stage_owner(spark, settings, stage) == settings.run_id
 
 
 def run_stage_extract(spark: SparkSession, settings: RunSettings) -> DataFrame:

@@ -43,6 +43,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/carelake/{purpose}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
     """Session settings sized for a run over ``input_bytes`` of feeds on ``total_cores`` cores.
 

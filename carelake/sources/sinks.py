@@ -105,20 +105,22 @@ def write_layer(
     write is atomic on its own; the first failure is raised once all writes have ended.
     """
     paths = {name: layer_path(root, layer, name) for name in tables}
+    write_tables({paths[name]: df for name, df in tables.items()}, fmt, mode, options, parallelism)
+    return paths
 
-    def save(name: str) -> None:
-        write_table(tables[name], paths[name], fmt, mode, options=options)
 
-    workers = max(1, min(parallelism, len(tables)))
-    if workers == 1:
-        for name in tables:
-            save(name)
-        return paths
-    with ThreadPoolExecutor(max_workers=workers, thread_name_prefix=f"write-{layer}") as pool:
-        futures = [pool.submit(save, name) for name in tables]
+def write_tables(
+    tables: Mapping[str, DataFrame],
+    fmt: str = "parquet",
+    mode: str = "overwrite",
+    options: Mapping[str, str] | None = None,
+    parallelism: int = 4,
+) -> None:
+    """Write each table to the path that it is listed under, several at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables))), thread_name_prefix="write") as pool:
+        futures = [pool.submit(write_table, df, path, fmt, mode, options=options) for path, df in tables.items()]
     for future in futures:
         future.result()
-    return paths
 
 
 def read_layer(
