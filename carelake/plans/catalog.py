@@ -14,6 +14,7 @@ fail the pipeline.
 
 from __future__ import annotations
 
+import secrets
 from datetime import date, datetime
 from functools import reduce
 
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from carelake.model import ENCOUNTER, ENCOUNTER_STATUSES, ENTITIES, ENTITY_NAMES, PATIENT, TREATMENT_STATUSES
 from carelake.operators import cleaning, generate, joins, metrics, quality, star
 from carelake.operators.casting import apply_types
-from carelake.plans import pipeline
+from carelake.plans import exports, pipeline, upkeep
 from carelake.plans.datagen import generate_raw_files as _generate_raw_files
 from carelake.runtime import scratch_folder
 from carelake.sources import feeds
 from carelake.sources.feeds import ingest_feed, ingest_row_counts as _row_counts, read_feed, stamp_lineage
 from carelake.sources.profiles import PROFILES, profile_locations, resolve_profile
 from carelake.sources.sinks import read_layer, read_table, stored_row_counts, write_layer, write_table
+from carelake.sources.versions import VersionedTables
+from carelake.streaming import late
 
 # Run time stamped into lineage by the catalog's ingest queries, fixed so results repeat.
 RUN_TS = datetime(2026, 1, 2, 3, 4, 5)
@@ -444,6 +447,67 @@ def contact_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.contact_conflicts(typed_feed(spark, source_dir, "patients"))
 
 
+# --- upkeep and exports -------------------------------------------------------------
+
+
+def typed_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return upkeep.typed_bronze(spark, {n: feed_path(source_dir, n) for n in ENTITY_NAMES}, RUN_TS)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all layers from the feeds, apply every daily delivery, and return the encounter fact."""
+    store = VersionedTables(spark, scratch_folder(spark, "incremental_refresh"))
+    upkeep.build_refreshable(store, typed_bronze(spark, source_dir))
+    upkeep.apply_deliveries(store, spark.read.parquet(feed_path(source_dir, "encounter_deliveries")), RUN_TS)
+    return store.read("gold_fact_encounters")[0]
+
+
+def run_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all layers from the rows that break no rule, and return the others with their reason."""
+    store = VersionedTables(spark, scratch_folder(spark, "run_with_quarantine"))
+    return upkeep.build_with_quarantine(store, typed_bronze(spark, source_dir), "feeds")
+
+
+def unit_daily_stream_late(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count delivered encounters by hour as a stream, and report those that came too late."""
+    root = scratch_folder(spark, "unit_daily_stream_late")
+    # A pattern, because a stream cannot start from a single file.
+    late.count_with_late_rows(spark, feed_path(source_dir, "encounter_deliveries") + "*", f"{root}/hours", f"{root}/checkpoint")
+    return late.late_by_unit_and_day(late.late_rows(spark, f"{root}/hours"))
+
+
+def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all layers, publish them to three profiles and count the rows of each copy."""
+    root = scratch_folder(spark, "publish_layers")
+    store = VersionedTables(spark, f"{root}/built")
+    change = store.begin()
+    upkeep.write_all_layers(change, typed_bronze(spark, source_dir))
+    change.commit("feeds")
+    names = sorted(store.tables())
+    profiles = ("local", "doc_airflow", "s3")
+    config = {f"{profile}_output_path": f"{root}/{profile}" for profile in profiles}
+    return exports.publish(spark, dict(zip(names, store.read(*names))), config, profiles)
+
+
+def _stored_gold(spark: SparkSession, source_dir: str, root: str, *names: str) -> list[DataFrame]:
+    _write_gold(spark, source_dir, root)
+    return list(read_layer(spark, root, pipeline.GOLD, names).values())
+
+
+def claims_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The claims of every insurance type, as stored for the insurers."""
+    root = scratch_folder(spark, "claims_export")
+    treatments, patients = _stored_gold(spark, source_dir, f"{root}/layers", "gold_fact_treatments", "gold_dim_patients")
+    return exports.export_claims(treatments, patients, f"{root}/export")
+
+
+def deidentified_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters for researchers, with patient keys made from a fresh secret."""
+    root = scratch_folder(spark, "deidentified_release")
+    encounters, patients = _stored_gold(spark, source_dir, f"{root}/layers", "gold_fact_encounters", "gold_dim_patients")
+    return exports.release_encounters(encounters, patients, secrets.token_bytes(32), AS_OF, f"{root}/release")
+
+
 # --- generation ---------------------------------------------------------------------
 
 

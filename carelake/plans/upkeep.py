@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from carelake.operators import cleaning, star
 from carelake.operators.casting import apply_types
 from carelake.operators.joins import fk_orphans
 from carelake.operators.quarantine import sort_out
-from carelake.plans.pipeline import BRONZE_TABLES, gold_tables, kpi_tables
+from carelake.plans.pipeline import BRONZE_TABLES, SILVER_TABLES, gold_tables, kpi_tables
 from carelake.runtime import scratch_folder
 from carelake.sources.feeds import ingest_feed, stamp_lineage
 from carelake.sources.sinks import write_table
@@ -38,15 +39,15 @@ def write_all_layers(change: TableChange, bronze: Mapping[str, DataFrame], *, ch
     ``checked`` states that the rows have passed every rule, so that neither repeated keys
     nor missing parents need to be looked for.
     """
-    stored = change.write({BRONZE_TABLES[n]: bronze[n] for n in ENTITY_NAMES})
+    change.write({BRONZE_TABLES[n]: bronze[n] for n in ENTITY_NAMES})
+    stored = change.read(*BRONZE_TABLES.values())
     patients, encounters, treatments = (df.select(*ENTITIES[n].columns) for n, df in zip(ENTITY_NAMES, stored))
     look = {"deduplicate": not checked, "check_parents": not checked}
-    (patients,) = change.write({"silver_patients": cleaning.silver_patients(patients, deduplicate=not checked)})
-    (encounters,) = change.write({"silver_encounters": cleaning.silver_encounters(encounters, patients, **look)})
-    (treatments,) = change.write({"silver_treatments": cleaning.silver_treatments(treatments, encounters, **look)})
-    gold = gold_tables(patients, encounters, treatments)
-    facts = dict(zip(gold, change.write(gold)))
-    change.write(kpi_tables(facts["gold_fact_encounters"], facts["gold_fact_treatments"]))
+    change.write({"silver_patients": cleaning.silver_patients(patients, deduplicate=not checked)})
+    change.write({"silver_encounters": cleaning.silver_encounters(encounters, *change.read("silver_patients"), **look)})
+    change.write({"silver_treatments": cleaning.silver_treatments(treatments, *change.read("silver_encounters"), **look)})
+    change.write(gold_tables(*change.read(*SILVER_TABLES.values())))
+    change.write(kpi_tables(*change.read("gold_fact_encounters", "gold_fact_treatments")))
 
 
 def encounter_dimensions(encounters: DataFrame) -> dict[str, DataFrame]:
@@ -156,21 +157,19 @@ def erase_patients(store: VersionedTables, requests: DataFrame, name: str) -> No
     store's root holds an erased row afterwards. Erasing again changes nothing; after a stop
     it finishes what was left.
     """
+    change = store.begin()
     gone = _kept_aside(requests.select("patient_id").where("patient_id IS NOT NULL").distinct(), "erasure-requests")
-    names = ["bronze_patients", "bronze_encounters", "bronze_treatments", "silver_patients", "silver_encounters", "silver_treatments", "gold_dim_patients", "gold_fact_encounters", "gold_fact_treatments"]
-    tables = dict(zip(names, store.read(*names)))
-    visits = tables["bronze_encounters"].join(gone, "patient_id", "left_semi").select("encounter_id").distinct()
-    visits = _kept_aside(visits, "erased-encounters")
-    if not (visits.isEmpty() and tables["bronze_patients"].join(gone, "patient_id", "left_semi").isEmpty()):
-        change = store.begin()
-
-        def rest(*names: str) -> dict[str, DataFrame]:
-            by_visit = ("bronze_treatments", "silver_treatments", "gold_fact_treatments")
-            return {n: fk_orphans(tables[n], visits, "encounter_id") if n in by_visit else fk_orphans(tables[n], gone, "patient_id") for n in names}
-
-        _, encounters, *_ = change.write(rest(*names[3:6], *names[:3]))
-        _, fact_encounters, fact_treatments, *_ = change.write({**rest(*names[6:]), **encounter_dimensions(encounters)})
-        change.write(kpi_tables(fact_encounters, fact_treatments))
+    # All tables with rows of patients, encounters or treatments, those set aside included.
+    names = [n for n in change.tables if n.endswith(ENTITY_NAMES)]
+    tables = dict(zip(names, change.read(*names)))
+    delivered = {n: df for n, df in tables.items() if n.startswith(("bronze", "quarantine"))}
+    visits = [df.join(gone, "patient_id", "left_semi").select("encounter_id") for n, df in delivered.items() if n.endswith("encounters")]
+    visits = _kept_aside(reduce(DataFrame.union, visits).distinct(), "erased-encounters")
+    people = [df.join(gone, "patient_id", "left_semi").select("patient_id") for n, df in delivered.items() if n.endswith("patients")]
+    if not (visits.isEmpty() and reduce(DataFrame.union, people).isEmpty()):
+        change.write({n: fk_orphans(df, visits, "encounter_id") if n.endswith("treatments") else fk_orphans(df, gone, "patient_id") for n, df in tables.items()})
+        encounters, *facts = change.read("silver_encounters", "gold_fact_encounters", "gold_fact_treatments")
+        change.write({**encounter_dimensions(encounters), **kpi_tables(*facts)})
         change.commit(name)
     store.clear_replaced()
 
@@ -187,11 +186,11 @@ def build_with_quarantine(store: VersionedTables, bronze: Mapping[str, DataFrame
     """
     change = store.begin()
     kept, aside = sort_out({n: _kept_aside(df.withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows") for n, df in bronze.items()})
-    set_aside = change.write({f"quarantine_{n}": df for n, df in aside.items()})
+    change.write({f"quarantine_{n}": df for n, df in aside.items()})
     write_all_layers(change, kept, checked=True)
     change.commit(name)
     reported = [
         df.select(F.lit(n).alias("table_name"), F.col(ENTITIES[n].key).cast("string").alias("record_key"), "rule", "column_name")
-        for n, df in zip(aside, set_aside)
+        for n, df in zip(aside, change.read(*[f"quarantine_{n}" for n in aside]))
     ]
-    return reported[0].union(reported[1]).union(reported[2])
+    return reduce(DataFrame.union, reported)

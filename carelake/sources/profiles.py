@@ -1,7 +1,7 @@
 """Storage profiles: where feeds are read and layers written.
 
 A pipeline configuration is a flat JSON object. For each profile name (``local``,
-``container`` or ``s3``) it holds:
+``container``, ``s3``, or ``doc_airflow`` for a container run by a scheduler) it holds:
 
 * ``<profile>_raw_patients``, ``<profile>_raw_encounters``, ``<profile>_raw_treatments``:
   feed locations (any Hadoop file-system URI: a path, ``file:``, ``hdfs:``, ``s3a:``);
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,6 +28,8 @@ from carelake.model import ENTITY_NAMES
 
 CONFIG_ENV = "PIPELINE_CONFIG_PATH"
 PROFILES = ("local", "container", "s3")
+# Every name that a configuration may use as a prefix.
+NAMES = (*PROFILES, "doc_airflow")
 _FORMATS = ("csv", "parquet", "orc", "json")
 
 
@@ -81,19 +84,25 @@ def _format_of(path: str) -> str:
     return "csv"
 
 
-def resolve_profile(config: dict[str, Any], profile: str) -> StorageProfile:
-    """Resolve one profile's feed and output locations; fail on unknown or missing keys."""
+def _needed(config: Mapping[str, Any], profile: str, key: str) -> str:
     name = profile.lower()
-    if name not in PROFILES:
-        raise ConfigError(f"unknown storage profile {profile!r}; expected one of {PROFILES}")
+    if name not in NAMES:
+        raise ConfigError(f"unknown storage profile {profile!r}; expected one of {NAMES}")
+    full = f"{name}_{key}"
+    if config.get(full) in (None, ""):
+        raise KeyError(f"configuration key {full!r} is missing")
+    return str(config[full])
+
+
+def output_location(config: Mapping[str, Any], profile: str) -> str:
+    """The root under which ``profile`` keeps its layers; fail on unknown or missing keys."""
+    return _needed(config, profile, "output_path").rstrip("/")
 
-    def need(key: str) -> str:
-        full = f"{name}_{key}"
-        if full not in config or config[full] in (None, ""):
-            raise KeyError(f"configuration key {full!r} is missing")
-        return str(config[full])
 
-    raw = {entity: need(f"raw_{entity}") for entity in ENTITY_NAMES}
+def resolve_profile(config: Mapping[str, Any], profile: str) -> StorageProfile:
+    """Resolve one profile's feed and output locations; fail on unknown or missing keys."""
+    name = profile.lower()
+    raw = {entity: _needed(config, name, f"raw_{entity}") for entity in ENTITY_NAMES}
     fmt_override = config.get(f"{name}_raw_format")
     raw_format = {e: (fmt_override or _format_of(p)) for e, p in raw.items()}
     for fmt in raw_format.values():
@@ -103,7 +112,7 @@ def resolve_profile(config: dict[str, Any], profile: str) -> StorageProfile:
         name=name,
         raw=raw,
         raw_format=raw_format,
-        output_root=need("output_path").rstrip("/"),
+        output_root=output_location(config, name),
         output_format=str(config.get(f"{name}_output_format", "parquet")),
         write_mode=str(config.get(f"{name}_write_mode", "overwrite")),
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -160,3 +161,18 @@ def test_errors_name_the_layers_stored(spark, tmp_root, monkeypatch, stage, writ
     with pytest.raises(pipeline.PipelineError) as info:
         pipeline.run_one_shot(spark, write_feeds(tmp_root), run_ts=RUN_TS)
     assert info.value.layers_written == written
+
+
+def test_resume_after_another_run_into_the_same_place(spark, tmp_root):
+    """The tables of the resumed run come from its own feeds, not from those of the run between."""
+    first = pipeline.settings_from_config(write_feeds(f"{tmp_root}/first"), run_ts=RUN_TS)
+    lines = TREATMENTS_CSV.splitlines()
+    other_feeds = write_feeds(f"{tmp_root}/other", {"treatments": "\n".join(lines[:3]) + "\n"})
+    other = pipeline.settings_from_config(other_feeds, run_ts=RUN_TS + datetime.timedelta(days=1))
+    other.profile = replace(other.profile, output_root=first.profile.output_root)
+    pipeline.run_staged(spark, first, stop_after="silver")
+    pipeline.run_one_shot(spark, settings=other)
+    assert set(pipeline.run_staged(spark, first)) == {"extract", "bronze", "silver", "gold", "kpis"}
+    assert spark.read.parquet(f"{tmp_root}/first/out/gold/gold_fact_treatments").count() == len(lines) - 1
+    pipeline.run_staged(spark, other, stop_after="bronze")
+    assert set(pipeline.run_staged(spark, first)) == {"extract", "bronze", "silver", "gold", "kpis"}
