@@ -489,6 +489,19 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.publish(spark, dict(zip(names, store.read(*names))), config, profiles)
 
 
+def run_with_text_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all layers as CSV and as JSON, and return the treatment fact of both, read back."""
+    facts = []
+    for fmt in ("csv", "json"):
+        store = VersionedTables(spark, scratch_folder(spark, f"run_with_text_layers_{fmt}"), fmt)
+        change = store.begin()
+        upkeep.write_all_layers(change, typed_bronze(spark, source_dir))
+        change.commit("feeds")
+        (fact,) = store.read("gold_fact_treatments")
+        facts.append(fact.select(F.lit(fmt).alias("format"), "*"))
+    return facts[0].union(facts[1])
+
+
 def _stored_gold(spark: SparkSession, source_dir: str, root: str, *names: str) -> list[DataFrame]:
     _write_gold(spark, source_dir, root)
     return list(read_layer(spark, root, pipeline.GOLD, names).values())

@@ -28,6 +28,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.model import (
     ENCOUNTER,
@@ -53,9 +54,9 @@ from carelake.operators.quality import (
 )
 from carelake.operators.joins import fk_matched
 from carelake.runtime import path_exists
-from carelake.sources.feeds import ingest_feed, ingest_row_counts, log_loaded_rows
+from carelake.sources.feeds import ingest_feed, ingest_row_counts, log_loaded_rows, stamp_lineage
 from carelake.sources.profiles import ConfigError, StorageProfile, load_config, resolve_profile
-from carelake.sources.sinks import read_layer, stored_row_counts, write_layer, write_table
+from carelake.sources.sinks import TEXT_OPTIONS, read_layer, stored_row_counts, write_layer, write_table
 
 log = logging.getLogger(__name__)
 
@@ -179,7 +180,30 @@ def _write(spark: SparkSession, settings: RunSettings, layer: str, tables: Mappi
 
 def _read(spark: SparkSession, settings: RunSettings, layer: str, names) -> dict[str, DataFrame]:
     p = settings.profile
-    return read_layer(spark, p.output_root, layer, list(names), p.output_format)
+    return read_layer(spark, p.output_root, layer, list(names), p.output_format, _text_schemas(spark, settings))
+
+
+def _counts(spark: SparkSession, settings: RunSettings, layer: str, names) -> DataFrame:
+    p = settings.profile
+    return stored_row_counts(spark, p.output_root, layer, list(names), p.output_format, _text_schemas(spark, settings))
+
+
+def _text_schemas(spark: SparkSession, settings: RunSettings) -> dict[str, StructType]:
+    """The columns and types of every layer table, if they are stored in a format without types.
+
+    They follow from the feeds' schemas: the stages are applied to empty feeds, without running.
+    """
+    if settings.profile.output_format not in TEXT_OPTIONS:
+        return {}
+    empty = {n: spark.createDataFrame([], e.feed_schema) for n, e in ENTITIES.items()}
+    stamped = {n: stamp_lineage(df, ENTITIES[n].batch_prefix, settings.run_ts, source_file="") for n, df in empty.items()}
+    patients, encounters, treatments = typed = list(typed_feeds(stamped).values())
+    plain = {"deduplicate": False, "check_parents": False}
+    silver = [silver_patients(patients, deduplicate=False), silver_encounters(encounters, patients, **plain), silver_treatments(treatments, encounters, **plain)]
+    gold = gold_tables(*silver, skew_aware=False)
+    tables = {**dict(zip(BRONZE_TABLES.values(), typed)), **dict(zip(SILVER_TABLES.values(), silver)), **gold}
+    tables |= kpi_tables(gold["gold_fact_encounters"], gold["gold_fact_treatments"])
+    return {name: df.schema for name, df in tables.items()}
 
 
 _MARKER_SCHEMA = "stage string, run_id string, completed_at string"
@@ -356,8 +380,7 @@ def run_stage_gold(spark: SparkSession, settings: RunSettings, *, mark: bool = T
     _write(spark, settings, GOLD, tables)
     if mark:
         _mark_done(spark, settings, "gold")
-    p = settings.profile
-    return stored_row_counts(spark, p.output_root, GOLD, list(GOLD_TABLES), p.output_format)
+    return _counts(spark, settings, GOLD, GOLD_TABLES)
 
 
 def run_stage_kpis(spark: SparkSession, settings: RunSettings, *, mark: bool = True) -> DataFrame:
@@ -367,8 +390,7 @@ def run_stage_kpis(spark: SparkSession, settings: RunSettings, *, mark: bool = T
     _write(spark, settings, GOLD, kpi_tables(gold["gold_fact_encounters"], gold["gold_fact_treatments"]))
     if mark:
         _mark_done(spark, settings, "kpis")
-    p = settings.profile
-    return stored_row_counts(spark, p.output_root, GOLD, list(KPI_TABLES), p.output_format)
+    return _counts(spark, settings, GOLD, KPI_TABLES)
 
 
 def run_analytics(spark: SparkSession, settings: RunSettings, as_of) -> DataFrame:
@@ -378,8 +400,7 @@ def run_analytics(spark: SparkSession, settings: RunSettings, as_of) -> DataFram
         gold["gold_dim_patients"], gold["gold_fact_encounters"], gold["gold_fact_treatments"], as_of
     )
     _write(spark, settings, ANALYTICS, tables)
-    p = settings.profile
-    return stored_row_counts(spark, p.output_root, ANALYTICS, list(ANALYTICS_TABLES), p.output_format)
+    return _counts(spark, settings, ANALYTICS, ANALYTICS_TABLES)
 
 
 _STAGE_FUNCTIONS = {

@@ -17,6 +17,29 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Text formats keep every value: padded text, line breaks, microseconds and infinite numbers.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+TEXT_OPTIONS = {
+    "json": _TIMES,
+    "csv": _TIMES
+    | {
+        "header": "true",
+        "quote": '"',
+        "escape": '"',
+        "encoding": "UTF-8",
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "positiveInf": "Infinity",
+        "negativeInf": "-Infinity",
+    },
+}
+# An empty field is NULL and a quoted one is empty text. Readers tell them apart only if NULL
+# has a name of its own while reading, which must be no text that can occur.
+_READ_OPTIONS = {**TEXT_OPTIONS, "csv": TEXT_OPTIONS["csv"] | {"nullValue": "\x00no value\x00"}}
+# A CSV line whose only value is NULL would be empty, and readers skip empty lines.
+_SPARE = "_row"
+
 
 def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
@@ -32,18 +55,9 @@ def write_table(
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Save ``df`` at ``path`` in ``fmt`` and ``mode`` (defaults: Parquet, overwrite)."""
-    writer = df.write.format(fmt).mode(mode)
-    if fmt == "csv":
-        # Blanks around values are data here (padded names and categories), so the CSV
-        # writer must not trim them, as it does by default.
-        writer = writer.options(
-            header="true",
-            quote='"',
-            escape='"',
-            encoding="UTF-8",
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-        )
+    if fmt == "csv" and len(df.columns) == 1:
+        df = df.withColumn(_SPARE, F.lit(1))
+    writer = df.write.format(fmt).mode(mode).options(**TEXT_OPTIONS.get(fmt, {}))
     if options:
         writer = writer.options(**options)
     if partition_by:
@@ -80,13 +94,13 @@ def read_table(
     Partition columns of a partitioned table are read with the schema's types instead of
     inferred ones and returned in the schema's column order.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.options(header="true", quote='"', escape='"', encoding="UTF-8")
-    if schema is not None:
-        reader = reader.schema(schema)
-        return reader.load(path).select(*[F.col(f.name) for f in schema.fields])
-    return reader.load(path)
+    reader = spark.read.format(fmt).options(**_READ_OPTIONS.get(fmt, {}))
+    if schema is None:
+        return reader.load(path).drop(_SPARE)
+    stored = schema
+    if fmt == "csv" and len(schema) == 1:
+        stored = StructType([*schema.fields]).add(_SPARE, "integer")
+    return reader.schema(stored).load(path).select(*[F.col(f.name) for f in schema.fields])
 
 
 def write_layer(
@@ -144,9 +158,10 @@ def stored_row_counts(
     layer: str,
     names: Sequence[str],
     fmt: str = "parquet",
+    schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
     """(table_name, rows) for stored layer tables, read back from storage in one job."""
-    frames = read_layer(spark, root, layer, names, fmt)
+    frames = read_layer(spark, root, layer, names, fmt, schemas)
     parts = [
         frames[n].groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("table_name"), F.col("rows")
