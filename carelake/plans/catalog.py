@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.model import ENCOUNTER, ENCOUNTER_STATUSES, ENTITIES, ENTITY_NAMES, PATIENT, TREATMENT_STATUSES
-from carelake.operators import cleaning, generate, joins, metrics, quality, star
+from carelake.operators import charts, cleaning, generate, joins, metrics, quality, star
 from carelake.operators.casting import apply_types
 from carelake.plans import exports, pipeline, upkeep
 from carelake.plans.datagen import generate_raw_files as _generate_raw_files
@@ -443,6 +443,16 @@ def cost_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.cost_outliers(_fact_treatments(spark, source_dir))
 
 
+def patient_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every patient's encounters and treatments as one numbered list in order of time."""
+    return charts.patient_chart(_fact_encounters(spark, source_dir), _fact_treatments(spark, source_dir))
+
+
+def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes of care with their time span, units and billable cost."""
+    return charts.care_episodes(_fact_encounters(spark, source_dir), _fact_treatments(spark, source_dir))
+
+
 def contact_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.contact_conflicts(typed_feed(spark, source_dir, "patients"))
 

@@ -422,6 +422,36 @@ CONTACT_CONFLICTS = """SELECT patient_id, count(*)::BIGINT AS rows, count(DISTIN
 FROM patients WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1"""
 
 # Query name -> reference SQL, for every query whose result SQL can state exactly.
+PATIENT_CHART = with_ctes(_GOLD, """
+, entries AS (
+  SELECT patient_id, encounter_timestamp::DATE AS entry_date, 'ENCOUNTER' AS entry_type, encounter_id AS entry_id,
+         encounter_id, hospital_unit, diagnosis AS description, status, NULL::DOUBLE AS cost, encounter_timestamp AS seen_at
+  FROM fact_encounters
+  UNION ALL
+  SELECT patient_id, procedure_date, 'TREATMENT', treatment_id, encounter_id, hospital_unit, procedure_name, status, cost, NULL
+  FROM fact_treatments)
+SELECT patient_id,
+       row_number() OVER (PARTITION BY patient_id ORDER BY entry_date ASC NULLS LAST, entry_type, seen_at ASC NULLS LAST, entry_id) AS entry_no,
+       entry_date, entry_type, entry_id, encounter_id, hospital_unit, description, status, cost
+FROM entries
+""")
+
+CARE_EPISODES = with_ctes(_GOLD, """
+, visits AS (
+  SELECT encounter_id, patient_id, hospital_unit, encounter_timestamp AS seen_at,
+         lag(encounter_timestamp) OVER (PARTITION BY patient_id ORDER BY encounter_timestamp, encounter_id) AS previous
+  FROM fact_encounters WHERE encounter_timestamp IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED'),
+numbered AS (
+  SELECT *, sum(CASE WHEN previous IS NULL OR seen_at > previous + INTERVAL 720 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY patient_id ORDER BY seen_at, encounter_id) AS episode
+  FROM visits),
+costs AS (SELECT encounter_id, sum(cost) AS cost FROM fact_treatments WHERE is_billable GROUP BY encounter_id)
+SELECT patient_id, min(seen_at) AS episode_start, max(seen_at) AS episode_end, count(*) AS encounters,
+       count(DISTINCT hospital_unit) AS units, sum(cost) AS billable_cost
+FROM numbered LEFT JOIN costs USING (encounter_id)
+GROUP BY patient_id, episode
+""")
+
 REFERENCE_SQL = {
     "type_patients": TYPE_PATIENTS,
     "type_encounters": TYPE_ENCOUNTERS,
@@ -475,6 +505,8 @@ REFERENCE_SQL = {
     "unit_procedure_mix": UNIT_PROCEDURE_MIX,
     "patient_timeline": PATIENT_TIMELINE,
     "readmissions": READMISSIONS,
+    "patient_chart": PATIENT_CHART,
+    "care_episodes": CARE_EPISODES,
     "length_of_stay": LENGTH_OF_STAY,
     "contact_conflicts": CONTACT_CONFLICTS,
 }
