@@ -472,6 +472,14 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("gold_fact_encounters")[0]
 
 
+def encounter_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each encounter that was ever current, with the days on which it was."""
+    store = VersionedTables(spark, scratch_folder(spark, "encounter_history"))
+    upkeep.begin_history(store, typed_feed(spark, source_dir, "encounters"))
+    upkeep.record_deliveries(store, spark.read.parquet(feed_path(source_dir, "encounter_deliveries")))
+    return store.read("history_encounters")[0]
+
+
 def run_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all layers from the rows that break no rule, and return the others with their reason."""
     store = VersionedTables(spark, scratch_folder(spark, "run_with_quarantine"))

@@ -7,8 +7,8 @@ together. Each job may be stopped at any time and run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Iterator, Mapping
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,18 +131,75 @@ def apply_delivery(store: VersionedTables, delivered: DataFrame, name: str, run_
     change.commit(name)
 
 
-def apply_deliveries(store: VersionedTables, deliveries: DataFrame, run_ts: datetime) -> None:
-    """Apply every delivery that the store has not seen, by ``delivery_date``, oldest first.
-
-    After a stop, the next call goes on with the delivery that was not finished.
-    """
+def _not_seen(store: VersionedTables, deliveries: DataFrame) -> Iterator[tuple[str, date, DataFrame]]:
+    """(name, date, rows) of each delivery that the store has not seen, oldest first."""
     done = store.changes()
     for row in deliveries.select("delivery_date").distinct().orderBy("delivery_date").collect():
         name = f"encounters of {row['delivery_date']}"
         if name in done:
             log.info("%s already applied; skipped", name)
         else:
-            apply_delivery(store, deliveries.where(F.col("delivery_date") == F.lit(row["delivery_date"])), name, run_ts)
+            yield name, row["delivery_date"], deliveries.where(F.col("delivery_date") == F.lit(row["delivery_date"]))
+
+
+def apply_deliveries(store: VersionedTables, deliveries: DataFrame, run_ts: datetime) -> None:
+    """Apply every delivery that the store has not seen, by ``delivery_date``, oldest first.
+
+    After a stop, the next call goes on with the delivery that was not finished.
+    """
+    for name, _, rows in _not_seen(store, deliveries):
+        apply_delivery(store, rows, name, run_ts)
+
+
+# --- history ----------------------------------------------------------------------------
+
+HISTORY_COLUMNS = ["encounter_id", "known_from", "known_until", "record_no", *ENCOUNTER.columns[1:]]
+
+
+def begin_history(store: VersionedTables, encounters: DataFrame) -> None:
+    """Start a history of encounters, in ``history_encounters``, from the typed feed.
+
+    The feed's versions have no ``known_from`` and no ``record_no``; repeated rows count once.
+    """
+    change = store.begin()
+    dated = cleaning.dedupe_by_key(encounters, ["encounter_id"]).withColumns({c: F.lit(None).cast("date") for c in ("known_from", "known_until")})
+    change.write({"history_encounters": dated.withColumn("record_no", F.lit(None).cast("long")).select(*HISTORY_COLUMNS)})
+    change.commit("feed")
+
+
+def record_delivery(store: VersionedTables, delivered: DataFrame, day: date, name: str) -> None:
+    """Add the versions that become current with the delivery of ``day``, as one change called ``name``.
+
+    An encounter's current version is the one with the highest ``record_no`` so far. The
+    version that it replaces ends on ``day``. One that a newer version has overtaken already
+    never was current and gets no row. Delivering rows again changes nothing.
+    """
+    change = store.begin()
+    (history,) = change.read("history_encounters")
+    typed = apply_types(delivered.select(*ENCOUNTER.columns, "record_no"), ENCOUNTER)
+    newest = _kept_aside(cleaning.dedupe_by_key(typed, ["encounter_id"], [F.desc("record_no")]), "delivery")
+    current = history.where("known_until IS NULL").join(newest.select("encounter_id"), "encounter_id", "left_semi")
+    current = current.select("encounter_id", F.col("record_no").alias("current_no"))
+    is_newer = F.col("current_no").isNull() | (F.col("record_no") > F.col("current_no"))
+    news = _kept_aside(newest.join(current, "encounter_id", "left").where(is_newer).drop("current_no"), "new-versions")
+    if not news.isEmpty():
+        replaced = news.select("encounter_id", F.lit(day).alias("replaced_on"))
+        ended = history.join(replaced, "encounter_id", "left").withColumn("known_until", F.coalesce("known_until", "replaced_on"))
+        begun = news.withColumns({"known_from": F.lit(day), "known_until": F.lit(None).cast("date")})
+        change.write({"history_encounters": ended.select(*HISTORY_COLUMNS).unionByName(begun.select(*HISTORY_COLUMNS))})
+    change.commit(name)
+
+
+def record_deliveries(store: VersionedTables, deliveries: DataFrame) -> None:
+    """Record every delivery that the history has not seen, by ``delivery_date``, oldest first."""
+    for name, day, rows in _not_seen(store, deliveries):
+        record_delivery(store, rows, day, name)
+
+
+def as_of(history: DataFrame, day: date) -> DataFrame:
+    """The versions that were current at the end of ``day``, one for each encounter known by then."""
+    known = F.col("known_from").isNull() | (F.col("known_from") <= F.lit(day))
+    return history.where(known & (F.col("known_until").isNull() | (F.col("known_until") > F.lit(day))))
 
 
 # --- erasure ----------------------------------------------------------------------------

@@ -21,8 +21,9 @@ def _plan(df, mode: str = "simple") -> str:
 READ_ONLY = sorted(
     n for n in dir(catalog)
     if callable(getattr(catalog, n)) and not n.startswith(("_", "write", "run_", "analytics", "generate_raw", "raw_",
-                                                           "typed_", "feed_", "storage", "incremental", "publish", "claims",
-                                                           "deidentified", "unit_daily"))
+                                                           "typed_", "feed_", "storage", "incremental",
+                                                           "encounter_history", "publish", "claims", "deidentified",
+                                                           "unit_daily"))
     and getattr(getattr(catalog, n), "__module__", "") == catalog.__name__
 )
 
