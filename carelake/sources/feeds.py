@@ -12,6 +12,7 @@ import threading
 from collections.abc import Mapping
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -202,8 +203,10 @@ def log_loaded_rows(observations: Mapping[str, Observation]) -> dict[str, int]:
             continue
         try:
             counts[name] = int(observations[name].get.get("rows", 0))
-        except Exception:
-            # A scan of an empty feed reports no metrics at all.
+        except Py4JJavaError as error:
+            # The scan of an empty feed reports no metrics, which fails an assertion of Spark's.
+            if error.java_exception.getClass().getSimpleName() != "AssertionError":
+                raise
             counts[name] = 0
         log.info("loaded %d rows from the %s feed", counts[name], name)
     return counts
