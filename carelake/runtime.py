@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+_made: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,7 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/carelake/{purpose}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/carelake/{purpose}/{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``scratch_folder`` named in this run, once nothing reads it any more."""
+    if folder not in _made:
+        raise ValueError(f"not a scratch folder of this run: {folder}")
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    _made.remove(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
