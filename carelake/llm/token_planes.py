@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import ship_package
-from carelake.llm.tokens import token_ids
+from carelake.llm.tokens import batch_encoder
 
 BLOCK_IDS = 4096
 CHUNK_IDS = 1 << 18
@@ -65,7 +65,7 @@ def write_token_files(
     holds whole documents, so each can be read alone.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    encoded = batch_encoder(spark, tokenizer_path, end_id)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
 
@@ -78,7 +78,7 @@ def write_token_files(
             row = (shard, chunk, start, len(ids), plane_bits, BLOCK_IDS, [d for d, _ in held], [len(i) // 4 for _, i in held])
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, [*row, to_planes(ids, plane_bits)]))], schema)
 
-        for batch in batches:
+        for batch in encoded(batches):
             for shard, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 held.append((doc_id, ids))
                 size += len(ids) // 4
@@ -91,8 +91,7 @@ def write_token_files(
     kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
     schema = pa.schema(list(zip([c.strip().split(" ")[0] for c in CHUNKS.split(", ")], kinds)))
     numbered = rows.select(F.spark_partition_id().alias("shard"), "doc_id", "text")
-    encoded = token_ids(numbered, tokenizer_path, end_id, keep=("shard", "doc_id"))
-    encoded.mapInArrow(chunks, CHUNKS).write.option("compression", "uncompressed").parquet(f"{folder}/chunks")
+    numbered.mapInArrow(chunks, CHUNKS).write.option("compression", "uncompressed").parquet(f"{folder}/chunks")
 
     sizes = spark.read.parquet(f"{folder}/chunks").groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
