@@ -32,7 +32,8 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 def n_grams(text: str | None) -> np.ndarray:
     """Hashed pairs and triples of characters, in text order; empty if ``text`` has no letter."""
-    words = _LETTERS.findall(text.lower()) if text else []
+    # The pattern also takes numeric signs such as ½, which are no letters.
+    words = [w for w in _LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
     if not words:
         return np.empty(0, np.int64)
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
