@@ -171,7 +171,8 @@ def compare_with_edits(documents: DataFrame, partitions: int | None = None) -> D
         if waiting:
             yield rows(_compared([waiting[0], None], [waiting[1], start[1]]))
 
-    ordered = documents.select("doc_id", "text").repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Ranges of doc_id alone: Spark samples the values that it ranges over on the driver.
+    ordered = documents.select("doc_id", "text").repartitionByRange(parts, order[0]).sortWithinPartitions(*order)
     ordered = ordered.mapInArrow(inside, f"{fields}, edge string, open boolean").withColumn("place", F.monotonically_increasing_id())
     found = stored(ordered, "phrase-fingerprints")
     edges = found.where("edge IS NOT NULL").select("doc_id", "edge", "open", "place").repartition(1).sortWithinPartitions("place")
