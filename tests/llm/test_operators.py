@@ -169,6 +169,18 @@ def test_similar_lines_are_all_found(spark):
     assert len(alike) > 100
 
 
+def test_only_lines_that_may_be_similar_are_compared():
+    rng = np.random.default_rng(32)
+    lines = [rng.integers(0, 1 << 16, rng.integers(5, 60)) for _ in range(600)]
+    lines += [np.delete(line, len(line) // 2) for line in lines[:50]]
+    sizes, words = np.array([len(line) for line in lines]), np.concatenate(lines)
+    found = {tuple(sorted(p)) for a, b in line_dedup.near_pairs(line_dedup.outlines(words, sizes, 2), sizes, 0.8) for p in zip(a.tolist(), b.tolist())}
+    assert {(i, 600 + i) for i in range(50)} <= found and len(found) < 100
+    a, b = (rng.choice(650, 2000) for _ in "ab")
+    least = line_dedup.least_edits(*(x for at in (a, b) for x in (np.concatenate([lines[i] for i in at]), sizes[at])))
+    assert all(n <= closest(lines[i].tolist(), lines[j].tolist(), whole=True)[0] for n, i, j in zip(least, a, b))
+
+
 def test_short_lines_and_lines_without_spaces_repeat_exactly(spark):
     rows = spark.createDataFrame([(1, "同じ行です。\n\nYes"), (2, "同じ行です。\n\nyes!\nno")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()} == {1: "同じ行です。\n\nYes", 2: "\nno"}
