@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 import json
 import math
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,15 @@ def test_all_tables_equal_the_parquet_ones(spark, data_dir, tmp_root):
             assert (problem := same_rows(df.collect(), rows)) is None, f"{fmt} {name}: {problem}"
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_versioned_text_is_stored_packed(spark, tmp_root, fmt):
+    change = VersionedTables(spark, tmp_root, fmt).begin()
+    change.write({"gold_a": spark.range(20_000).selectExpr("id", "'same text in every row' AS note")})
+    (back,) = change.read("gold_a")
+    assert back.distinct().count() == 20_000
+    assert sum(p.stat().st_size for p in Path(tmp_root, "gold").rglob("part-*")) < 200_000
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json"])
 def test_a_run_keeps_types_in_text_layers(spark, tmp_root, fmt):
     config = write_feeds(tmp_root)
