@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.model import ENTITIES, ENTITY_NAMES, RELATIONS, Entity
-from carelake.operators.joins import fk_matched, fk_orphans, hot_keys
+from carelake.operators.joins import hot_keys, with_parent_mark
 from carelake.operators.quality import ALLOWED_VALUES, FOREIGN_KEY, NOT_NULL, POSITIVE, UNIQUE
 from carelake.runtime import scratch_folder
 from carelake.sources.sinks import write_table
@@ -46,16 +46,17 @@ def sort_out(typed: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict
     kept: dict[str, DataFrame] = {}
     aside: dict[str, DataFrame] = {}
     for name in ENTITY_NAMES:
-        folder = scratch_folder(typed[name].sparkSession, "first-broken-rules")
-        write_table(_first_broken(typed[name], ENTITIES[name]), folder)
-        marked = typed[name].sparkSession.read.parquet(folder)
-        passed, aside[name] = marked.where("rule IS NULL"), marked.where("rule IS NOT NULL")
+        marked = _first_broken(typed[name], ENTITIES[name])
         if name in parents:
             relation = parents[name]
-            column, key = relation.column, ENTITIES[name].key
-            parent, hot = kept[relation.parent], hot_keys(passed, column)
-            orphans = fk_orphans(passed, parent, column, relation.parent_column, hot=hot, salt_by=[key])
-            passed = fk_matched(passed, parent, column, relation.parent_column, hot=hot, salt_by=[key])
-            aside[name] = aside[name].unionByName(orphans.withColumns({"rule": F.lit(FOREIGN_KEY), "column_name": F.lit(column)}))
-        kept[name] = passed.drop("rule", "column_name")
+            hot = hot_keys(typed[name], relation.column)
+            marked = with_parent_mark(marked, kept[relation.parent], relation.column, "has_parent", relation.parent_column, hot=hot, salt_by=[ENTITIES[name].key])
+            orphan = F.col("rule").isNull() & F.col("has_parent").isNull()
+            broken = {"rule": F.when(orphan, F.lit(FOREIGN_KEY)).otherwise(F.col("rule")), "column_name": F.when(orphan, F.lit(relation.column)).otherwise(F.col("column_name"))}
+            marked = marked.withColumns(broken).drop("has_parent")
+        folder = scratch_folder(marked.sparkSession, "first-broken-rules")
+        write_table(marked, folder)
+        marked = marked.sparkSession.read.parquet(folder)
+        kept[name] = marked.where("rule IS NULL").drop("rule", "column_name")
+        aside[name] = marked.where("rule IS NOT NULL")
     return kept, aside
