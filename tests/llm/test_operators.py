@@ -181,6 +181,19 @@ def test_only_lines_that_may_be_similar_are_compared():
     assert all(n <= closest(lines[i].tolist(), lines[j].tolist(), whole=True)[0] for n, i, j in zip(least, a, b))
 
 
+def test_distances_are_computed_only_where_word_counts_allow(monkeypatch):
+    rng, compared = np.random.default_rng(33), []
+    shared = rng.permutation(1 << 16)[:120]
+    lines = [np.concatenate([shared, rng.integers(0, 1 << 16, 45)]) for _ in range(40)]  # 27 % differ, 20 % may
+    lines += [np.delete(line, 7) for line in lines[:5]]
+    sizes, words = np.array([len(line) for line in lines]), np.concatenate(lines)
+    alike = line_dedup._alike
+    monkeypatch.setattr(line_dedup, "_alike", lambda *args: compared.append(1) or alike(*args))
+    outline = np.zeros((len(lines), 1), np.uint64)  # tells nothing
+    found = line_dedup._links(0, len(lines), outline, words, sizes, np.cumsum(sizes), 0.8)
+    assert {tuple(sorted(link)) for link in found} == {(i, 40 + i) for i in range(5)} and len(compared) < 50
+
+
 def test_short_lines_and_lines_without_spaces_repeat_exactly(spark):
     rows = spark.createDataFrame([(1, "同じ行です。\n\nYes"), (2, "同じ行です。\n\nyes!\nno")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()} == {1: "同じ行です。\n\nYes", 2: "\nno"}
