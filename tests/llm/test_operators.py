@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, shared_passages, simhash_dedup, site_style, token_planes, tokens
+from carelake.llm import decontamination, language, line_dedup, lm_scoring, packing, phrase_fingerprints, queries, shared_passages, simhash_dedup, site_style, token_planes, tokens
 from carelake.llm.components import connected_components
 from carelake.llm.edits import closest
 from carelake.llm.hamming import close_pairs
@@ -313,6 +313,16 @@ def test_scores_prefer_the_target(spark, docs, none):
     assert lm_scoring.score_documents(none, F.lit(True)).count() == 0
 
 
+def test_scored_texts_are_joined_by_sorting_at_any_size(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(lm_scoring, "score_documents", lambda documents, target: documents.select("doc_id", target))
+    rows = queries.quality_scores(spark, str(tmp_path))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {tuple(r) for r in rows.collect()} == {(1, True), (2, None)}
+
+
 def test_checksums_of_binary_ids(docs):
     row = tokens.token_ids(docs.where("doc_id = 5"), tokens.tokenizer_file(), 2).select("ids", F.crc32("ids")).first()
     assert zlib.crc32(row[0]) == row[1]
