@@ -238,6 +238,14 @@ def test_long_shared_passages(spark, docs, none):
     assert shared_passages.shared_passages(docs).count() == 0 and shared_passages.shared_passages(none).count() == 0
 
 
+def test_passages_whose_halves_stand_elsewhere_too(spark):
+    whole = prose(20, 70)
+    parts = [whole[:42], whole[28:], whole, whole[:42], whole[28:], whole]
+    texts = [prose(30 + i, 60) + part + prose(40 + i, 60) for i, part in enumerate(parts)]
+    found = shared_passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)).collect()
+    assert [(r.doc_id, r.first_word, r.last_word, r.other_doc_id, r.other_first_word, r.other_last_word) for r in found] == [(5, 60, 129, 2, 60, 129)]
+
+
 def test_page_text(spark):
     #: An invented page with each kind of part that isn't its article.
     page = (
